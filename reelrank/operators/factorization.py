@@ -138,9 +138,9 @@ def leave_one_user_out_rmse(ratings: DataFrame) -> DataFrame:
     pairs = ratings.groupBy("uid", "mid").agg(
         F.count(F.lit(1)).alias("c"), F.sum("score").alias("s"), F.sum(F.col("score") * F.col("score")).alias("q")
     )
-    films = pairs.groupBy("mid").agg(F.sum("c").alias("C"), F.sum("s").alias("S"))
-    joined = pairs.join(films, "mid").withColumn("others", F.col("C") - F.col("c"))
-    p = (F.col("S") - F.col("s")) / F.col("others")
+    films = pairs.groupBy("mid").agg(F.sum("c").alias("film_c"), F.sum("s").alias("film_s"))
+    joined = pairs.join(films, "mid").withColumn("others", F.col("film_c") - F.col("c"))
+    p = (F.col("film_s") - F.col("s")) / F.col("others")
     err = F.col("q") - 2 * p * F.col("s") + F.col("c") * p * p
     covered = F.col("others") > 0
     return joined.agg(
