@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.numeric import round6
 from reelrank.functions.ranking import pack_lists, rank_within
 
 
@@ -75,7 +76,7 @@ def sparse_cosine(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
     n2 = norms.select(F.col("sid").alias("s2"), F.col("norm").alias("n2"))
     sig_pairs = (
         dots.join(n1, "s1").join(n2, "s2")
-        .select("s1", "s2", F.round(F.col("dot") / (F.col("n1") * F.col("n2")), 6).alias("score"))
+        .select("s1", "s2", round6(F.col("dot") / (F.col("n1") * F.col("n2"))).alias("score"))
         .filter(F.col("score") > threshold)
     )
     m1 = members.select(F.col("sid").alias("s1"), F.col("mid").alias("m1"))

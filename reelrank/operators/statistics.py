@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.numeric import round6
 from reelrank.functions.ranking import rank_within, top_n
 from reelrank.functions.time import year_month
 
@@ -64,7 +65,7 @@ def genre_top_items(films: DataFrame, ratings: DataFrame, genres: DataFrame, k:
     """The ``k`` rated films with the highest mean score in each genre (substring match)."""
     members = genre_membership(films, genres)
     scored = members.join(average_scores(ratings).select("mid", "avg_score"), "mid")
-    ranked = rank_within(scored, ["genre"], [F.round("avg_score", 6).desc(), F.col("mid").asc()], k)
+    ranked = rank_within(scored, ["genre"], [round6(F.col("avg_score")).desc(), F.col("mid").asc()], k)
     return ranked.select("genre", "rank", "mid", "avg_score")
 
 

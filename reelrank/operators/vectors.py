@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.numeric import round6
 from reelrank.functions.ranking import rank_within
 
 BLOCK_ROWS = 2048
@@ -117,7 +118,7 @@ def _grouped_threshold_pairs(vecs: DataFrame, group_cols: list[str], metric: str
 
 
 def _finish_edges(raw: DataFrame, threshold: float, ranked: bool) -> DataFrame:
-    edges = raw.select(F.col("a").alias("mid"), F.col("b").alias("other_mid"), F.round("score", 6).alias("score")).filter(
+    edges = raw.select(F.col("a").alias("mid"), F.col("b").alias("other_mid"), round6(F.col("score")).alias("score")).filter(
         F.col("score") > threshold
     )
     if ranked:
@@ -236,7 +237,7 @@ def predict_all_pairs(users: DataFrame, items: DataFrame, block_rows: int = BLOC
     """``(uid, mid, prediction)`` for every user and item: the dot product, rounded to six decimals."""
     left, right, _, _ = _bipartite(users, items, block_rows)
     raw = left.groupBy("bi", "bj").cogroup(right.groupBy("r_bi", "r_bj")).applyInPandas(_dot_kernel("all", 0), _EDGE_SCHEMA)
-    return raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), F.round("score", 6).alias("prediction"))
+    return raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), round6(F.col("score")).alias("prediction"))
 
 
 def top_k_items(users: DataFrame, items: DataFrame, k: int = 20, seen: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -248,5 +249,5 @@ def top_k_items(users: DataFrame, items: DataFrame, k: int = 20, seen: DataFrame
     """
     left, right, _, _ = _bipartite(users, items, block_rows, seen)
     raw = left.groupBy("bi", "bj").cogroup(right.groupBy("r_bi", "r_bj")).applyInPandas(_dot_kernel("topk", k), _EDGE_SCHEMA)
-    scored = raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), F.round("score", 6).alias("score")).filter(F.col("score") > 0)
+    scored = raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), round6(F.col("score")).alias("score")).filter(F.col("score") > 0)
     return rank_within(scored, ["uid"], [F.col("score").desc(), F.col("mid").asc()], k).select("uid", "rank", "mid", "score")
