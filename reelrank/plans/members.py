@@ -137,3 +137,38 @@ s AS (SELECT mid, array_to_string(list_sort(list(DISTINCT tag)), '|') AS stored
 SELECT a.mid, CASE WHEN coalesce(s.stored, '') = '' THEN a.added ELSE s.stored || '|' || a.added END AS tags
 FROM a LEFT JOIN s ON s.mid = a.mid
 """
+
+
+def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean-up batch of deletions by key, with no cascade to other tables.
+
+    Keys are derived from the tables themselves: members who signed up but never set
+    preferences, rated or tagged (by username); ratings of films missing from the
+    catalogue (by ``(uid, mid)``); tags whose text is blank (by ``(uid, mid, tag)``); and
+    catalogue rows never rated, tagged or named in a genre (by ``mid``).  Each table gets a
+    new version; the result reports rows before and after per table.
+    """
+    films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
+    tags, people = load(spark, folder, "film_tags"), load(spark, folder, "members")
+    active = ratings.select("uid").unionByName(tags.select("uid")).distinct()
+    keys = {
+        "members": (people.filter(F.col("is_new")).join(active, "uid", "left_anti").select("username"), ["username"]),
+        "film_ratings": (ratings.join(films.select("mid"), "mid", "left_anti").select("uid", "mid"), ["uid", "mid"]),
+        "film_tags": (tags.filter(F.trim(F.col("tag")) == "").select("uid", "mid", "tag"), ["uid", "mid", "tag"]),
+        "films": (
+            films.filter(F.coalesce(F.col("genres"), F.lit("")) == "")
+            .join(ratings.select("mid"), "mid", "left_anti")
+            .join(tags.select("mid"), "mid", "left_anti")
+            .select("mid"),
+            ["mid"],
+        ),
+    }
+    tables = {"members": people, "film_ratings": ratings, "film_tags": tags, "films": films}
+    out = new_run_dir(spark, "delete_rows")
+    rows = []
+    for name, table in tables.items():
+        key_df, cols = keys[name]
+        path = os.path.join(out, name)
+        write_table(ops.delete_rows(table, key_df, cols), path, cluster_by=[cols[0]])
+        rows.append((name, table.count(), spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")

@@ -101,3 +101,17 @@ def test_load_catalog_counts(spark, folder):
         n = int((lines.file == file).sum())
         acc = job(spark, folder).count()
         assert got[file] == (n, acc, n - acc)
+
+
+def test_delete_rows_removes_every_match_only(spark):
+    from reelrank.operators.members import delete_rows
+
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "mid long, name string")
+    keys = spark.createDataFrame([(1,), (1,), (9,)], "mid long")
+    assert sorted(tuple(r) for r in delete_rows(table, keys, ["mid"]).collect()) == [(2, "b"), (3, "c")]
+
+
+def test_delete_rows_job(spark, folder):
+    rows = {r.table_name: (r.rows_before, r.rows_after) for r in members.delete_rows(spark, folder).collect()}
+    assert set(rows) == {"members", "film_ratings", "film_tags", "films"}
+    assert all(after <= before for before, after in rows.values())
