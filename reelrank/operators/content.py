@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round6
 from reelrank.functions.ranking import pack_lists, rank_within
+from reelrank.session import materialize
 
 
 def genre_tokens(films: DataFrame) -> DataFrame:
@@ -63,11 +64,12 @@ def sparse_cosine(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
     documents with identical vectors are linked to each other at their own cosine (1.0).
     """
     nz = weights.filter(F.col("weight") != 0).select("mid", "term", "weight")
-    sigs = nz.groupBy("mid").agg(F.to_json(F.array_sort(F.collect_list(F.struct("term", "weight")))).alias("sig"))
-    reps = sigs.groupBy("sig").agg(F.min("mid").alias("sid"))
-    members = sigs.join(reps, "sig").select("mid", "sid")
-    vec = nz.join(reps.select(F.col("sid").alias("mid")), "mid", "left_semi").withColumnRenamed("mid", "sid")
-    norms = vec.groupBy("sid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    entries = F.array_sort(F.collect_list(F.struct("term", "weight")))
+    sigs = materialize(nz.groupBy("mid").agg(entries.alias("entries")).withColumn("sig", F.to_json("entries")))
+    reps = sigs.groupBy("sig").agg(F.min("mid").alias("sid"), F.first("entries").alias("entries"))
+    members = sigs.join(reps.select("sig", "sid"), "sig").select("mid", "sid")
+    vec = reps.select("sid", F.explode("entries").alias("e")).select("sid", "e.term", "e.weight")
+    norms = reps.select("sid", F.sqrt(F.aggregate("entries", F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"])).alias("norm"))
 
     a = vec.select(F.col("sid").alias("s1"), "term", F.col("weight").alias("w1"))
     b = vec.select(F.col("sid").alias("s2"), "term", F.col("weight").alias("w2"))

@@ -12,14 +12,15 @@ from reelrank.operators.content import content_similarity
 from reelrank.plans import content as content_plans
 from reelrank.plans import rating_log as log_plans
 from reelrank.plans._io import load
-from reelrank.session import new_run_dir
+from reelrank.session import materialize, new_run_dir
 from reelrank.sources.tables import table_path, write_table
 from reelrank.streaming import rating_stream
 
 
 def _inputs(spark: SparkSession, folder: str):
-    events = log_plans.rating_events(spark, folder)
-    edges = content_similarity(load(spark, folder, "films"))
+    """Parsed events and similarity edges, each computed once and stored for the job's branches."""
+    events = materialize(log_plans.rating_events(spark, folder))
+    edges = materialize(content_similarity(load(spark, folder, "films")))
     return events, edges
 
 

@@ -33,6 +33,10 @@ def read_rating_stream(spark: SparkSession, path: str, fmt: str = "parquet", opt
         reader = reader.schema(RATING_LOG)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if fmt in ("parquet", "json", "csv", "orc") and os.path.isfile(path):
+        # A file source watches a folder: a single stored file is read as its folder,
+        # filtered to that file's name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)
 
 
