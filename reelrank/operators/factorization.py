@@ -8,6 +8,7 @@ user x item product.  Ids must fit 32 bits, as member ids (Java string hashes) d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def train_als(
     from reelrank.session import checkpoint_root
 
     checkpoint_root(spark)
-    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions", "10"))
+    n_blocks = blocks or spark.sparkContext.defaultParallelism
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -174,6 +175,7 @@ def tune_als(
     iterations: int = 50,
     seed: int = 42,
     split_seed: int = 7,
+    parallelism: int = 3,
 ) -> tuple[list[dict], dict]:
     """Grid search by hold-out RMSE over one split; returns the grid rows and the best setting.
 
@@ -183,12 +185,17 @@ def tune_als(
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     n_test = test.count()
-    grid = []
-    for rank in ranks:
-        for reg in regs:
-            model = train_als(train, rank, iterations, reg, seed)
-            row = rmse_report(predictions(model, test)).first()
-            grid.append({"rank": int(rank), "reg": float(reg), "rmse": row["rmse"], "coverage": (row["covered"] / n_test) if n_test else None})
+
+    def fit_one(setting: tuple[int, float]) -> dict:
+        rank, reg = setting
+        model = train_als(train, rank, iterations, reg, seed)
+        row = rmse_report(predictions(model, test)).first()
+        return {"rank": int(rank), "reg": float(reg), "rmse": row["rmse"], "coverage": (row["covered"] / n_test) if n_test else None}
+
+    # Fits are independent Spark jobs; a few run at once so small fits share the cluster.
+    settings = [(rank, reg) for rank in ranks for reg in regs]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        grid = list(pool.map(fit_one, settings))
     usable = [g for g in grid if g["rmse"] is not None]
     best = min(usable, key=lambda g: (g["rmse"], g["rank"], g["reg"])) if usable else None
     for g in grid:
