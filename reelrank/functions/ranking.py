@@ -38,6 +38,14 @@ def pack_lists(df: DataFrame, key: str, item: str = "mid", score: str = "score",
     )
 
 
+def top_of_lists(lists: DataFrame, keys: DataFrame, key: str, n: int) -> DataFrame:
+    """The best ``n`` entries of the stored ranked lists ``(key, rank, ...)`` of each requested key.
+
+    A key without a list gives no rows.
+    """
+    return lists.join(keys.select(key), key, "left_semi").filter(F.col("rank") <= n)
+
+
 def unpack_lists(df: DataFrame, key: str, recs: str = "recs") -> DataFrame:
     """One ordered list per key back to long rows ``(key, rank, mid, score)``."""
     return df.select(key, F.posexplode(recs).alias("pos", "rec")).select(

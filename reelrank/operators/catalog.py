@@ -54,6 +54,18 @@ def item_tags(tags: DataFrame, films: DataFrame) -> DataFrame:
     return tags.join(films.select("mid"), "mid", "left_semi").select("uid", "mid", "tag", "ts")
 
 
+def lookup(table: DataFrame, keys: DataFrame, key_columns: list[str]) -> DataFrame:
+    """Rows of ``table`` whose key occurs in ``keys``: one lookup per key, answered for a
+    whole table of keys by a semi join (a repeated key never repeats rows)."""
+    return table.join(keys.select(*key_columns), key_columns, "left_semi")
+
+
+def key_exists(keys: DataFrame, table: DataFrame, key_columns: list[str], flag: str = "exists") -> DataFrame:
+    """``keys`` with a boolean ``flag``: whether ``table`` holds a row with that key."""
+    present = table.select(*key_columns).distinct().withColumn(flag, F.lit(True))
+    return keys.join(present, key_columns, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def resolve_members(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Attach the ``uid`` of the member whose username equals the request's exactly."""
     return requests.join(members.select("username", "uid"), "username", "inner")

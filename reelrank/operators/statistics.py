@@ -36,9 +36,17 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg_score"), F.count(F.lit(1)).alias("rating_count"))
 
 
-def genre_membership(films: DataFrame, genres: DataFrame) -> DataFrame:
+def distinct_ids(ratings: DataFrame, column: str) -> DataFrame:
+    """The distinct users (``"uid"``) or films (``"mid"``) that occur in the ratings."""
+    return ratings.select(column).distinct()
+
+
+def genre_membership(films: DataFrame, genres: DataFrame, match: str = "contains") -> DataFrame:
     """``(mid, genre)`` where the film's lower-cased genre text contains the lower-cased genre.
 
+    ``match="exact"`` instead requires one of the film's pipe-separated genres to equal the
+    genre, ignoring case (so Music no longer matches Musical).
+
     The genre list is a small dimension table: it is broadcast when its size is checked to
     be within ``GENRE_BROADCAST_LIMIT``.  Beyond that, every substring of each film's genre
     text with a length some genre has is generated and equi-joined, which never pairs every
@@ -46,6 +54,9 @@ def genre_membership(films: DataFrame, genres: DataFrame) -> DataFrame:
     """
     texts = films.select("mid", F.lower("genres").alias("g")).filter(F.col("g").isNotNull() & (F.col("g") != "")).distinct()
     names = genres.select("genre", F.lower("genre").alias("needle"))
+    if match == "exact":
+        parts = texts.select("mid", F.explode(F.split("g", r"\|")).alias("needle"))
+        return parts.join(names, "needle").select("mid", "genre").distinct()
     if genres.count() <= GENRE_BROADCAST_LIMIT:
         pairs = texts.join(F.broadcast(names), F.col("g").contains(F.col("needle")))
         return pairs.select("mid", "genre").distinct()
@@ -90,14 +101,16 @@ def release_date(issue: Column) -> Column:
     return F.when(F.coalesce(issue.rlike(_RELEASE_DATE), F.lit(False)), parsed).otherwise(F.lit(None).cast("date"))
 
 
-def newest_items(films: DataFrame, n: int = 100) -> DataFrame:
+def newest_items(films: DataFrame, n: int = 100, order: str = "date") -> DataFrame:
     """The ``n`` newest films by parsed release date, undated films last.
 
     A film with several catalogue rows counts with its latest date, ties by least name.
+    ``order="text"`` sorts the release text itself, descending, as a plain string sort does.
     """
     dated = films.select("mid", "name", "issue", release_date(F.col("issue")).alias("issue_date"))
-    one = rank_within(dated, ["mid"], [F.col("issue_date").desc_nulls_last(), F.col("name").asc()], 1).drop("rank")
-    order = [F.col("issue_date").desc_nulls_last(), F.col("mid").asc()]
+    key = F.col("issue_date") if order == "date" else F.col("issue")
+    one = rank_within(dated, ["mid"], [key.desc_nulls_last(), F.col("name").asc()], 1).drop("rank")
+    order = [key.desc_nulls_last(), F.col("mid").asc()]
     return top_n(one, order, n).select("rank", "mid", "name", "issue", "issue_date")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.operators.stream_scoring import user_stream_lists
+from reelrank.operators.stream_scoring import replace_user_lists, user_stream_lists
 from reelrank.schemas import RATING_LOG, RECS
 from reelrank.sources.rating_log import extract_rating_events, parse_rating_events
 
@@ -156,7 +156,7 @@ def stream_recommendations(
             )
             users = touched.select("uid").distinct()
             fresh = user_stream_lists(mine, history.join(users, "uid", "left_semi"), spark.read.parquet(edges_path))
-            current = previous.join(users, "uid", "left_anti").unionByName(fresh)
+            current = replace_user_lists(previous, users, fresh)
         else:
             current = previous
         current.write.mode("overwrite").parquet(_lists_dir(out, batch_id))
