@@ -49,8 +49,8 @@ def genre_membership(films: DataFrame, genres: DataFrame, match: str = "contains
 
     The genre list is a small dimension table: it is broadcast when its size is checked to
     be within ``GENRE_BROADCAST_LIMIT``.  Beyond that, every substring of each film's genre
-    text with a length some genre has is generated and equi-joined, which never pairs every
-    film with every genre.
+    text with a length some genre has (the distinct lengths are a short list) is generated
+    and equi-joined, which never pairs every film with every genre.
     """
     texts = films.select("mid", F.lower("genres").alias("g")).filter(F.col("g").isNotNull() & (F.col("g") != "")).distinct()
     names = genres.select("genre", F.lower("genre").alias("needle"))
@@ -61,9 +61,9 @@ def genre_membership(films: DataFrame, genres: DataFrame, match: str = "contains
         pairs = texts.join(F.broadcast(names), F.col("g").contains(F.col("needle")))
         return pairs.select("mid", "genre").distinct()
     names = names.filter(F.col("needle") != "")
-    lengths = names.select(F.length("needle").alias("n")).distinct()
+    lengths = sorted(r.n for r in names.select(F.length("needle").alias("n")).distinct().collect())
     subs = (
-        texts.crossJoin(F.broadcast(lengths))
+        texts.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("g") - F.col("n") + 1, F.lit(0)))))
         .filter(F.col("start") >= 1)
         .select("mid", F.expr("substring(g, start, n)").alias("needle"))

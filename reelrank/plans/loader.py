@@ -34,6 +34,16 @@ def read_tag_file(spark: SparkSession, folder: str) -> DataFrame:
     return loader.read_tag_file(_lines(spark, folder, "tags"))[0]
 
 
+def loader_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The loader quarantine: every raw line of the three files that failed parsing, with the reason."""
+    rejected = [
+        loader.read_movie_file(_lines(spark, folder, "movies"))[1],
+        loader.read_rating_file(_lines(spark, folder, "ratings"))[1],
+        loader.read_tag_file(_lines(spark, folder, "tags"))[1],
+    ]
+    return rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
+
+
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The loader job: typed films, ratings and tags, a quarantine, and films with tag sets.
 

@@ -60,6 +60,13 @@ def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return stats.rating_histogram(load(spark, folder, "film_ratings"))
 
 
+def genre_top_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered list ``array<struct<mid, score>>`` of the ten best films per genre, as the
+    cold-start fallback reads it (score is the mean rating)."""
+    top = genre_top_items(spark, folder).withColumnRenamed("avg_score", "score")
+    return pack_lists(top, "genre")
+
+
 def compute_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics job: writes rating counts, monthly counts, means and genre top lists.
 
@@ -151,6 +158,11 @@ r AS (SELECT mid, name, issue, issue_date, row_number() OVER (ORDER BY issue_dat
 SELECT rk::INTEGER AS rank, mid, name, issue, issue_date FROM r WHERE rk <= 100
 """
 
+GENRE_TOP_LISTS_SQL = f"""
+WITH t AS ({GENRE_TOP_ITEMS_SQL})
+SELECT genre, list(struct_pack(mid := mid, score := avg_score) ORDER BY rank) AS recs FROM t GROUP BY genre
+"""
+
 RATING_HISTOGRAM_SQL = """
 WITH b AS (SELECT uid, floor(score / 0.5 + 0.5) AS b FROM film_ratings)
 SELECT uid, list_value(""" + ", ".join(f"sum(CASE WHEN b = {i} THEN 1 ELSE 0 END)::BIGINT" for i in range(1, 11)) + """) AS counts

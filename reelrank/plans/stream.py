@@ -67,7 +67,10 @@ def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lists_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The lists the streaming job converges to, computed in one batch over the whole log."""
+    """The lists the streaming job converges to, computed in one batch over the whole log.
+
+    Used to backfill or audit the live list table: both depend only on the set of events.
+    """
     events, edges = _inputs(spark, folder)
     return ss.user_stream_lists(events, load(spark, folder, "film_ratings"), edges)
 

@@ -115,3 +115,17 @@ def test_delete_rows_job(spark, folder):
     rows = {r.table_name: (r.rows_before, r.rows_after) for r in members.delete_rows(spark, folder).collect()}
     assert set(rows) == {"members", "film_ratings", "film_tags", "films"}
     assert all(after <= before for before, after in rows.values())
+
+
+def test_rejects_complete_the_accepted(spark, folder):
+    import os
+
+    import pandas as pd
+
+    lines = pd.read_parquet(os.path.join(folder, "loader_lines.parquet"))
+    accepted = loader.read_movie_file(spark, folder).count() + loader.read_rating_file(spark, folder).count() + loader.read_tag_file(spark, folder).count()
+    rejects = loader.loader_rejects(spark, folder)
+    assert accepted + rejects.count() == len(lines)
+    assert rejects.filter("reason is null").count() == 0
+    payloads = rating_log.extract_rating_events(spark, folder).count()
+    assert rating_log.parse_rating_events(spark, folder).count() + rating_log.rating_event_rejects(spark, folder).count() == payloads

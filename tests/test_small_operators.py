@@ -47,3 +47,15 @@ def test_top_of_lists_and_replacement(spark):
     users = spark.createDataFrame([(1,)], "uid long")
     got = {r.uid: [tuple(x) for x in r.recs] for r in replace_user_lists(current, users, fresh).collect()}
     assert got == {1: [], 2: [(7, 0.5)]}
+
+
+def test_genre_membership_paths_agree(spark, folder, monkeypatch):
+    import os
+
+    from reelrank.operators import statistics as st
+
+    films = spark.read.parquet(os.path.join(folder, "films.parquet"))
+    genres = spark.read.parquet(os.path.join(folder, "genre_list.parquet"))
+    broadcast = rows(st.genre_membership(films, genres))
+    monkeypatch.setattr(st, "GENRE_BROADCAST_LIMIT", 0)
+    assert rows(st.genre_membership(films, genres)) == broadcast

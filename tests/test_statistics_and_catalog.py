@@ -61,3 +61,7 @@ def test_compute_statistics_counts(spark, folder):
     assert rows["monthly_rating_counts"] == statistics.monthly_rating_counts(spark, folder).count()
     assert rows["average_scores"] == statistics.average_scores(spark, folder).count()
     assert rows["genre_top_items"] == statistics.genre_top_items(spark, folder).count()
+
+
+def test_genre_top_lists_sql(spark, folder, duck):
+    assert_same(statistics.genre_top_lists(spark, folder), duck, statistics.GENRE_TOP_LISTS_SQL)
