@@ -37,11 +37,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table under the checkpoint root and continue from it.
 
     Used for intermediate tables read by several branches of a plan: the branches then
     read one stored copy instead of each recomputing it, and the lineage is cut, so a lost
-    executor does not send the job back to the start.
+    executor does not send the job back to the start.  The table is computed once and
+    written columnar, which is cheaper than an RDD checkpoint (that computes it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "reelrank", "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,7 +31,9 @@ def _field_count_ok(fields: Column, n: int) -> Column:
 
 
 def _split_checked(lines: DataFrame, sep_regex: str, n: int) -> DataFrame:
-    return lines.withColumn("_f", F.split(F.col("value"), sep_regex, -1)).withColumn("_shape_ok", _field_count_ok(F.col("_f"), n))
+    """Split into fields, check the field count, and trim each of the first ``n`` fields once."""
+    df = lines.withColumn("_raw", F.split(F.col("value"), sep_regex, -1)).withColumn("_shape_ok", _field_count_ok(F.col("_raw"), n))
+    return df.select("*", *[strip_ws_ctrl(F.when(F.col("_shape_ok"), F.col("_raw")[i])).alias(f"_t{i}") for i in range(n)])
 
 
 def _finish(df: DataFrame, reason: Column, columns: list[Column]) -> tuple[DataFrame, DataFrame]:
@@ -44,10 +46,10 @@ def _finish(df: DataFrame, reason: Column, columns: list[Column]) -> tuple[DataF
 def read_movie_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ten ``^``-separated fields; the id must be a 32-bit integer, text is trimmed and kept."""
     df = _split_checked(lines, r"\^", 10)
-    mid_text = strip_ws_ctrl(F.col("_f")[0])
+    mid_text = F.col("_t0")
     reason = F.when(~F.col("_shape_ok"), F.lit("field count")).when(~is_int32_text(mid_text), F.lit("bad mid"))
     cols = [F.col("line_id"), mid_text.cast("long").alias("mid")] + [
-        strip_ws_ctrl(F.col("_f")[i]).alias(name) for i, name in enumerate(FILM_COLUMNS) if i > 0
+        F.col(f"_t{i}").alias(name) for i, name in enumerate(FILM_COLUMNS) if i > 0
     ]
     return _finish(df, reason, cols)
 
@@ -55,7 +57,7 @@ def read_movie_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_rating_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Four ``^``-separated fields ``uid^mid^score^ts``; ids and time are 32-bit integers."""
     df = _split_checked(lines, r"\^", 4)
-    uid, mid, score, ts = (strip_ws_ctrl(F.col("_f")[i]) for i in range(4))
+    uid, mid, score, ts = (F.col(f"_t{i}") for i in range(4))
     reason = (
         F.when(~F.col("_shape_ok"), F.lit("field count"))
         .when(~is_int32_text(uid), F.lit("bad uid"))
@@ -77,8 +79,8 @@ def read_tag_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Four ``,``-separated fields ``uid,mid,tag,ts``; a trailing carriage return is the line end."""
     unterminated = lines.withColumn("value", F.regexp_replace("value", "\r$", ""))
     df = _split_checked(unterminated, ",", 4)
-    uid, mid, ts = (strip_ws_ctrl(F.col("_f")[i]) for i in (0, 1, 3))
-    tag = strip_ws_ctrl(F.col("_f")[2])
+    uid, mid, ts = (F.col(f"_t{i}") for i in (0, 1, 3))
+    tag = F.col("_t2")
     reason = (
         F.when(~F.col("_shape_ok"), F.lit("field count"))
         .when(~is_int32_text(uid), F.lit("bad uid"))
