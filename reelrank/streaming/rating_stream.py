@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.operators.stream_scoring import replace_user_lists, user_stream_lists
+from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.schemas import RATING_LOG, RECS
 from reelrank.sources.rating_log import extract_rating_events, parse_rating_events
 
@@ -116,15 +116,18 @@ def ingest_rating_log(lines: DataFrame, out: str, available_now: bool = True, in
 
 
 def _lists_dir(out: str, batch_id: int) -> str:
-    return os.path.join(out, "lists", f"v={batch_id}")
+    return os.path.join(out, "lists", f"batch_id={batch_id}")
 
 
 def latest_lists(spark: SparkSession, out: str) -> DataFrame:
-    """The current per-user lists: the newest committed version."""
-    versions = _committed_batches(spark, out)
-    if not versions:
+    """The current per-user lists: for each user, the list of the newest committed batch
+    that touched the user (batches write only the lists they change)."""
+    versions = sorted(_committed_batches(spark, out))
+    paths = [_lists_dir(out, b) for b in versions if _exists(spark, _lists_dir(out, b))]
+    if not paths:
         return spark.createDataFrame([], f"uid long, recs {RECS.simpleString()}")
-    return spark.read.parquet(_lists_dir(out, max(versions)))
+    deltas = spark.read.schema(f"uid long, recs {RECS.simpleString()}, batch_id long").option("basePath", os.path.join(out, "lists")).parquet(*paths)
+    return deltas.groupBy("uid").agg(F.max_by("recs", "batch_id").alias("recs"))
 
 
 def stream_recommendations(
@@ -135,7 +138,9 @@ def stream_recommendations(
     Per micro-batch: store the batch's events, find the users it touches, recompute those
     users' lists from all their stored events (reading only their uid buckets), the rating
     ``history`` and the similarity edges stored at ``edges_path`` (loaded once for the
-    run), and write a new list version that replaces the touched users' rows whole.
+    run), and write the new lists of those users only.  Readers take each user's list
+    from the newest committed batch that touched the user (:func:`latest_lists`), so a
+    batch costs in proportion to its users, not to the whole list table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +150,6 @@ def stream_recommendations(
         new_events = _write_events(batch, batch_id, out)
         touched = new_events.select("uid", "bucket").distinct()
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        previous = latest_lists(spark, out)
         if buckets:
             stored = _stored_events(spark, out, upto=batch_id)
             mine = (
@@ -156,10 +160,8 @@ def stream_recommendations(
             )
             users = touched.select("uid").distinct()
             fresh = user_stream_lists(mine, history.join(users, "uid", "left_semi"), spark.read.parquet(edges_path))
-            current = replace_user_lists(previous, users, fresh)
-        else:
-            current = previous
-        current.write.mode("overwrite").parquet(_lists_dir(out, batch_id))
+            # Only the touched users' lists are written; each replaces that user's list whole.
+            fresh.write.mode("overwrite").parquet(_lists_dir(out, batch_id))
         new_events.unpersist()
         _commit(spark, out, batch_id)
 
