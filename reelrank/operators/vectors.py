@@ -15,15 +15,21 @@ removed by the caller (see :func:`usable_vectors`).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round6
 from reelrank.functions.ranking import rank_within
 
+# The block kernels below run in Python workers.  Shipping this module by value with them
+# means executors need NumPy and pandas, but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK_ROWS = 2048
 # Slack kept by the kernels around thresholds and top-k cuts; Spark re-applies them exactly.
 _SLACK = 1e-6
