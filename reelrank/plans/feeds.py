@@ -19,6 +19,7 @@ from reelrank.plans import statistics as stat_plans
 from reelrank.plans._io import load
 from reelrank.plans.offline import ITERATIONS, RANK, REG, USER_LIST_SIZE
 from reelrank.plans.rating_log import rating_events
+from reelrank.session import materialize
 
 HYBRID_LIST_SIZE = 20
 
@@ -65,7 +66,9 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     the search index, and the stream list from re-ranking on the log.
     """
     films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
-    events = rating_events(spark, folder)
+    # Events and genre edges feed several branches below: each is computed and stored once.
+    events = materialize(rating_events(spark, folder))
+    genre_edges = materialize(content_similarity(films))
     seeds = feeds.latest_seeds(ratings, events)
     model = fz.train_als(ratings, RANK, ITERATIONS, REG)
     item_edges = fz.item_similarity(model)
@@ -73,7 +76,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     n_docs = films.select("mid").distinct().count()
     seed_films = seeds.select(F.col("seed_mid").alias("mid")).distinct().join(films.select("mid"), "mid", "left_semi")
     text = search_ops.more_like_this(search_ops.build_postings(docs), seed_films, n_docs, n=HYBRID_LIST_SIZE)
-    live = unpack_lists(user_stream_lists(events, ratings, content_similarity(films)), "uid")
+    live = unpack_lists(user_stream_lists(events, ratings, genre_edges), "uid")
     return feeds.hybrid_recommendations(seeds, item_edges, text, live.select("uid", "mid", "score"), HYBRID_LIST_SIZE)
 
 
