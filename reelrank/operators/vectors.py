@@ -1,12 +1,13 @@
 """Dense-vector pair operators: similarity edges, all-pair predictions and per-user top-k.
 
-All of them share one blocked plan.  Vectors are hashed into blocks of at most a few
-thousand rows; every row is sent to the block pairs it takes part in, and each pair of
-blocks is handled by one ``cogroup().applyInPandas`` call that multiplies the two block
-matrices with NumPy and emits only the rows that survive (a threshold, or a per-user
-top-k).  A group therefore never exceeds two blocks, whatever the data size or skew, and
-no Cartesian product is planned.  Final rounding, thresholds and ranks are applied in
-Spark so that they follow Spark's exact decimal rounding.
+All of them share one blocked plan.  Vectors are hashed into blocks; every row is sent to
+the block pairs it takes part in, and each pair of blocks is handled by one
+``cogroup().applyInPandas`` call that multiplies the two block matrices with NumPy, chunk
+by chunk, and emits only the rows that survive (a threshold, or a per-user top-k).  The
+number of blocks follows the data size and the cluster's parallelism; a group never
+holds more than two blocks and a kernel never more than two chunks' product, whatever the
+data size or skew, and no Cartesian product is planned.  Final rounding, thresholds and
+ranks are applied in Spark.
 
 Inputs are ``(id long, vec array<double>)``; rows with null or non-finite values must be
 removed by the caller (see :func:`usable_vectors`).
@@ -30,7 +31,14 @@ from reelrank.functions.ranking import rank_within
 # means executors need NumPy and pandas, but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 2048
+# Rows per side of one NumPy product inside a kernel (2048 x 2048 doubles = 32 MB).
+CHUNK_ROWS = 2048
+# Bounds on block size, and block pairs wanted per core.
+MIN_BLOCK_ROWS = 2048
+MAX_BLOCK_ROWS = 65536
+TASKS_PER_CORE = 4
+# Block size inside one LSH bucket.
+BUCKET_BLOCK_ROWS = 8192
 # Slack kept by the kernels around thresholds and top-k cuts; Spark re-applies them exactly.
 _SLACK = 1e-6
 
@@ -45,10 +53,27 @@ def usable_vectors(df: DataFrame, id_col: str, vec: Column, dim: int, nonzero: b
     if nonzero:
         out = out.filter(F.exists("vec", lambda x: x != 0))
     return out
+# ---------------------------------------------------------------------------------------
+# Block sizing
+
+
+def _blocks_for(spark, n_rows: int, self_pairs: bool) -> int:
+    """How many blocks to cut ``n_rows`` vectors into.
+
+    Enough block pairs to give every core a few tasks, but blocks of at least
+    ``MIN_BLOCK_ROWS`` rows, since each row is copied to one group per block of the other
+    side, and at most ``MAX_BLOCK_ROWS`` rows.  Kernels multiply in chunks of
+    ``CHUNK_ROWS``, so memory per task does not depend on the block size.
+    """
+    target = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    wanted = math.ceil(math.sqrt(2 * target)) if self_pairs else math.ceil(math.sqrt(target))
+    most = max(1, math.ceil(n_rows / MIN_BLOCK_ROWS))
+    least = max(1, math.ceil(n_rows / MAX_BLOCK_ROWS))
+    return max(least, min(wanted, most))
 
 
-def _n_blocks(n_rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(n_rows / block_rows))
+def _chunks(n: int):
+    return range(0, n, CHUNK_ROWS)
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -57,21 +82,28 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
+def _empty_edges() -> pd.DataFrame:
+    return pd.DataFrame({"a": np.array([], dtype=np.int64), "b": np.array([], dtype=np.int64), "score": np.array([], dtype=np.float64)})
+
+
 # ---------------------------------------------------------------------------------------
 # Symmetric pairs within groups (exact similarity, and LSH buckets)
 
 
-def _self_pairs(vecs: DataFrame, group_cols: list[str], block_rows: int) -> tuple[DataFrame, DataFrame]:
+def _self_pairs(vecs: DataFrame, group_cols: list[str], block_rows: int | None) -> tuple[DataFrame, DataFrame]:
     """Left and right sides keyed by ``group_cols + [bi, bj]`` with ``bi <= bj``.
 
-    Each group is cut into ``ceil(size / block_rows)`` hash blocks; its size comes from a
+    Without groups the block count follows the data size and the cluster; within groups
+    each group is cut into ``ceil(size / block_rows)`` hash blocks, its size coming from a
     pre-aggregated count, so a hot group is split, never gathered.
     """
-    sizes = vecs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")) if group_cols else None
     if group_cols:
+        sizes = vecs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         keyed = vecs.join(sizes, group_cols).withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int"))
     else:
-        keyed = vecs.withColumn("_nb", F.lit(_n_blocks(vecs.count(), block_rows)))
+        n_rows = vecs.count()
+        nb = max(1, math.ceil(n_rows / block_rows)) if block_rows else _blocks_for(vecs.sparkSession, n_rows, True)
+        keyed = vecs.withColumn("_nb", F.lit(nb))
     keyed = keyed.withColumn("_blk", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
     # The two sides get distinct column names: both come from one plan, and a cogroup of
     # two sides sharing attributes would lose one side's columns.
@@ -88,35 +120,38 @@ def _self_pairs(vecs: DataFrame, group_cols: list[str], block_rows: int) -> tupl
 def _threshold_kernel(metric: str, threshold: float):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": [], "score": []})
+            return _empty_edges()
         same = int(left["bi"].iloc[0]) == int(left["bj"].iloc[0])
         la, ra = left["lid"].to_numpy(np.int64), right["rid"].to_numpy(np.int64)
         L, R = _stack(left["lvec"]), _stack(right["rvec"])
         nl, nr = np.linalg.norm(L, axis=1), np.linalg.norm(R, axis=1)
-        dot = L @ R.T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            if metric == "cosine":
-                fwd = dot / np.outer(nl, nr)
-                bwd = fwd.T
-            else:  # dot over the first norm, times the second, left to right
-                fwd = dot / nl[:, None] * nr[None, :]
-                bwd = dot.T / nr[:, None] * nl[None, :]
         out = []
-        keep = fwd > threshold - _SLACK
-        if same:
-            keep &= la[:, None] != ra[None, :]
-        i, j = np.nonzero(keep)
-        out.append(pd.DataFrame({"a": la[i], "b": ra[j], "score": fwd[i, j]}))
-        if not same:
-            keep_b = bwd > threshold - _SLACK
-            i, j = np.nonzero(keep_b)
-            out.append(pd.DataFrame({"a": ra[i], "b": la[j], "score": bwd[i, j]}))
-        return pd.concat(out, ignore_index=True)
+        for i0 in _chunks(len(la)):
+            li, Li, nli = la[i0 : i0 + CHUNK_ROWS], L[i0 : i0 + CHUNK_ROWS], nl[i0 : i0 + CHUNK_ROWS]
+            for j0 in _chunks(len(ra)):
+                rj, Rj, nrj = ra[j0 : j0 + CHUNK_ROWS], R[j0 : j0 + CHUNK_ROWS], nr[j0 : j0 + CHUNK_ROWS]
+                dot = Li @ Rj.T
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    if metric == "cosine":
+                        fwd = dot / np.outer(nli, nrj)
+                        bwd = fwd.T
+                    else:  # dot over the first norm, times the second, left to right
+                        fwd = dot / nli[:, None] * nrj[None, :]
+                        bwd = dot.T / nrj[:, None] * nli[None, :]
+                keep = fwd > threshold - _SLACK
+                if same:
+                    keep &= li[:, None] != rj[None, :]
+                i, j = np.nonzero(keep)
+                out.append(pd.DataFrame({"a": li[i], "b": rj[j], "score": fwd[i, j]}))
+                if not same:
+                    i, j = np.nonzero(bwd > threshold - _SLACK)
+                    out.append(pd.DataFrame({"a": rj[i], "b": li[j], "score": bwd[i, j]}))
+        return pd.concat(out, ignore_index=True) if out else _empty_edges()
 
     return run
 
 
-def _grouped_threshold_pairs(vecs: DataFrame, group_cols: list[str], metric: str, threshold: float, block_rows: int) -> DataFrame:
+def _grouped_threshold_pairs(vecs: DataFrame, group_cols: list[str], metric: str, threshold: float, block_rows: int | None) -> DataFrame:
     left, right = _self_pairs(vecs, group_cols, block_rows)
     lkeys = [*group_cols, "bi", "bj"]
     rkeys = [f"r_{c}" for c in lkeys]
@@ -132,7 +167,7 @@ def _finish_edges(raw: DataFrame, threshold: float, ranked: bool) -> DataFrame:
     return edges
 
 
-def similarity_edges(vecs: DataFrame, threshold: float = 0.6, metric: str = "cosine", ranked: bool = True, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def similarity_edges(vecs: DataFrame, threshold: float = 0.6, metric: str = "cosine", ranked: bool = True, block_rows: int | None = None) -> DataFrame:
     """All ordered pairs of different ids scoring above ``threshold``, exact and uncapped.
 
     ``metric="cosine"`` is the true cosine, so both directions carry equal scores.
@@ -145,7 +180,7 @@ def similarity_edges(vecs: DataFrame, threshold: float = 0.6, metric: str = "cos
 
 
 def similarity_edges_lsh(
-    vecs: DataFrame, threshold: float = 0.6, bits: int = 10, bands: int = 96, seed: int = 17, block_rows: int = BLOCK_ROWS
+    vecs: DataFrame, threshold: float = 0.6, bits: int = 10, bands: int = 96, seed: int = 17, block_rows: int = BUCKET_BLOCK_ROWS
 ) -> DataFrame:
     """Approximate cosine edges: exact scores for the pairs that share a random-hyperplane band.
 
@@ -155,7 +190,8 @@ def similarity_edges_lsh(
     ``1 - (1 - p**bits)**bands``, ``p = 1 - acos(c) / pi``: about 0.95 at 0.6 and above
     0.9999 at 0.9 with the defaults.  No pair is reported twice or in one direction only.
     """
-    dim = len(vecs.select("vec").first()[0]) if vecs.select("vec").first() is not None else 0
+    first = vecs.select("vec").first()
+    dim = len(first[0]) if first is not None else 1
     planes = np.random.default_rng(seed).standard_normal((bands * bits, max(dim, 1)))
     weights = (1 << np.arange(bits)).astype(np.int64)
 
@@ -185,9 +221,10 @@ def similarity_edges_lsh(
 # Bipartite pairs: users x items
 
 
-def _bipartite(users: DataFrame, items: DataFrame, block_rows: int, seen: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int, int]:
-    nu = _n_blocks(users.count(), block_rows)
-    ni = _n_blocks(items.count(), block_rows)
+def _bipartite(users: DataFrame, items: DataFrame, seen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    spark = users.sparkSession
+    nu = _blocks_for(spark, users.count(), False)
+    ni = _blocks_for(spark, items.count(), False)
     ublk = F.pmod(F.xxhash64("id"), F.lit(nu)).cast("int")
     iblk = F.pmod(F.xxhash64("id"), F.lit(ni)).cast("int")
     left = users.withColumn("bi", ublk).withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(ni - 1)))).select(
@@ -205,55 +242,86 @@ def _bipartite(users: DataFrame, items: DataFrame, block_rows: int, seen: DataFr
     right = items.withColumn("r_bj", iblk).withColumn("r_bi", F.explode(F.sequence(F.lit(0), F.lit(nu - 1)))).select(
         "r_bi", "r_bj", F.col("id").alias("rid"), F.col("vec").alias("rvec")
     )
-    return left, right, nu, ni
+    return left, right
+
+
+def _row_top_k(r: np.ndarray, c: np.ndarray, v: np.ndarray, k: int):
+    """Keep, per row, the entries at least as good as its k-th best (minus the slack)."""
+    if len(r) == 0:
+        return r, c, v
+    order = np.lexsort((-v, r))
+    r, c, v = r[order], c[order], v[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
+    counts = np.diff(np.r_[starts, len(r)])
+    kth = np.full(len(starts), -np.inf)
+    full = counts >= k
+    kth[full] = v[(starts + k - 1)[full]]
+    keep = v >= np.repeat(kth, counts) - _SLACK
+    return r[keep], c[keep], v[keep]
 
 
 def _dot_kernel(mode: str, k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"a": [], "b": [], "score": []})
         if left.empty or right.empty:
-            return empty
+            return _empty_edges()
         vec_rows = left[left["seen"].isna()]
-        if vec_rows.empty or right.empty:
-            return empty
+        if vec_rows.empty:
+            return _empty_edges()
         ua, ia = vec_rows["lid"].to_numpy(np.int64), right["rid"].to_numpy(np.int64)
-        S = _stack(vec_rows["lvec"]) @ _stack(right["rvec"]).T
-        if mode == "all":
-            i, j = np.indices(S.shape)
-            return pd.DataFrame({"a": ua[i.ravel()], "b": ia[j.ravel()], "score": S.ravel()})
-        S = np.where(S > -_SLACK, S, -np.inf)  # only positive (after rounding) predictions count
+        U, I = _stack(vec_rows["lvec"]), _stack(right["rvec"])
         marks = left[left["seen"].notna()]
+        mr = mc = np.array([], dtype=np.int64)
         if not marks.empty:
             urow = pd.Series(np.arange(len(ua)), index=ua)
             icol = pd.Series(np.arange(len(ia)), index=ia)
             m = marks[marks["lid"].isin(urow.index) & marks["seen"].isin(icol.index)]
-            S[urow[m["lid"].to_numpy()].to_numpy(), icol[m["seen"].astype(np.int64).to_numpy()].to_numpy()] = -np.inf
-        if S.shape[1] > k:
-            kth = np.partition(S, S.shape[1] - k, axis=1)[:, S.shape[1] - k]
-            keep = (S >= (kth - _SLACK)[:, None]) & np.isfinite(S)
-        else:
-            keep = np.isfinite(S)
-        i, j = np.nonzero(keep)
-        return pd.DataFrame({"a": ua[i], "b": ia[j], "score": S[i, j]})
+            mr = urow[m["lid"].to_numpy()].to_numpy()
+            mc = icol[m["seen"].astype(np.int64).to_numpy()].to_numpy()
+        out = []
+        for i0 in _chunks(len(ua)):
+            Ui = U[i0 : i0 + CHUNK_ROWS]
+            rows, cols, vals = [], [], []
+            for j0 in _chunks(len(ia)):
+                S = Ui @ I[j0 : j0 + CHUNK_ROWS].T
+                if mode == "all":
+                    i, j = np.indices(S.shape)
+                    out.append(pd.DataFrame({"a": ua[i0 + i.ravel()], "b": ia[j0 + j.ravel()], "score": S.ravel()}))
+                    continue
+                S = np.where(S > -_SLACK, S, -np.inf)  # only positive (after rounding) predictions count
+                sel = (mr >= i0) & (mr < i0 + S.shape[0]) & (mc >= j0) & (mc < j0 + S.shape[1])
+                S[mr[sel] - i0, mc[sel] - j0] = -np.inf
+                if S.shape[1] > k:
+                    kth = np.partition(S, S.shape[1] - k, axis=1)[:, S.shape[1] - k]
+                    keep = (S >= (kth - _SLACK)[:, None]) & np.isfinite(S)
+                else:
+                    keep = np.isfinite(S)
+                i, j = np.nonzero(keep)
+                rows.append(i)
+                cols.append(j + j0)
+                vals.append(S[i, j])
+            if mode != "all" and rows:
+                r, c, v = _row_top_k(np.concatenate(rows), np.concatenate(cols), np.concatenate(vals), k)
+                out.append(pd.DataFrame({"a": ua[i0 + r], "b": ia[c], "score": v}))
+        return pd.concat(out, ignore_index=True) if out else _empty_edges()
 
     return run
 
 
-def predict_all_pairs(users: DataFrame, items: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def predict_all_pairs(users: DataFrame, items: DataFrame) -> DataFrame:
     """``(uid, mid, prediction)`` for every user and item: the dot product, rounded to six decimals."""
-    left, right, _, _ = _bipartite(users, items, block_rows)
+    left, right = _bipartite(users, items)
     raw = left.groupBy("bi", "bj").cogroup(right.groupBy("r_bi", "r_bj")).applyInPandas(_dot_kernel("all", 0), _EDGE_SCHEMA)
     return raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), round6(F.col("score")).alias("prediction"))
 
 
-def top_k_items(users: DataFrame, items: DataFrame, k: int = 20, seen: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k_items(users: DataFrame, items: DataFrame, k: int = 20, seen: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` best items by dot product, keeping rounded scores above zero.
 
     When ``seen`` ``(uid, mid)`` is given those pairs are removed inside the kernel, before
     the cut to ``k``.  Every block pair returns at most ``k`` (plus ties) candidates per
     user; a per-user window then takes the final ``k`` (score descending, then mid).
     """
-    left, right, _, _ = _bipartite(users, items, block_rows, seen)
+    left, right = _bipartite(users, items, seen)
     raw = left.groupBy("bi", "bj").cogroup(right.groupBy("r_bi", "r_bj")).applyInPandas(_dot_kernel("topk", k), _EDGE_SCHEMA)
     scored = raw.select(F.col("a").alias("uid"), F.col("b").alias("mid"), round6(F.col("score")).alias("score")).filter(F.col("score") > 0)
     return rank_within(scored, ["uid"], [F.col("score").desc(), F.col("mid").asc()], k).select("uid", "rank", "mid", "score")
