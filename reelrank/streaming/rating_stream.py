@@ -76,28 +76,70 @@ def _committed_batches(spark: SparkSession, out: str) -> list[int]:
     return [int(r.batch_id) for r in spark.read.parquet(path).select("batch_id").distinct().collect()]
 
 
+_EVENT_COLUMNS = "seq long, uid long, mid long, score double, ts long"
+
+
+def _snapshot_dir(out: str, upto: int) -> str:
+    return os.path.join(out, "snapshots", f"upto={upto}")
+
+
+def _latest_snapshot(spark: SparkSession, out: str, upto: int | None = None) -> int | None:
+    path = os.path.join(out, "snapshot_commits")
+    if not _exists(spark, path):
+        return None
+    done = [int(r.upto) for r in spark.read.parquet(path).select("upto").distinct().collect()]
+    done = [d for d in done if upto is None or d <= upto]
+    return max(done) if done else None
+
+
 def _stored_events(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Stored events ``(seq, uid, mid, score, ts, bucket)``: the newest compacted snapshot,
+    plus the batches committed after it (and batch ``upto`` itself, being written)."""
+    snap = _latest_snapshot(spark, out, upto)
     path = os.path.join(out, "events")
-    done = [b for b in _committed_batches(spark, out) if upto is None or b <= upto]
+    done = [b for b in _committed_batches(spark, out) if (upto is None or b <= upto) and (snap is None or b > snap)]
     if upto is not None:
         done.append(upto)
-    frames = []
-    for b in sorted(set(done)):
-        batch_dir = os.path.join(path, f"batch_id={b}")
-        if _exists(spark, batch_dir):
-            frames.append(batch_dir)
-    if not frames:
-        return spark.createDataFrame([], "seq long, uid long, mid long, score double, ts long, bucket int, batch_id int")
-    schema = "seq long, uid long, mid long, score double, ts long, batch_id int, bucket int"
-    return spark.read.schema(schema).option("basePath", path).parquet(*frames)
+    frames = [os.path.join(path, f"batch_id={b}") for b in sorted(set(done)) if _exists(spark, os.path.join(path, f"batch_id={b}"))]
+    parts = []
+    if frames:
+        schema = f"{_EVENT_COLUMNS}, batch_id int, bucket int"
+        parts.append(spark.read.schema(schema).option("basePath", path).parquet(*frames).drop("batch_id"))
+    if snap is not None:
+        snap_events = os.path.join(_snapshot_dir(out, snap), "events")
+        parts.append(spark.read.schema(f"{_EVENT_COLUMNS}, bucket int").option("basePath", snap_events).parquet(snap_events))
+    if not parts:
+        return spark.createDataFrame([], f"{_EVENT_COLUMNS}, bucket int")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact(spark: SparkSession, out: str) -> int | None:
+    """Fold every committed batch into one snapshot of events and current lists.
+
+    Later reads start from the snapshot and only list the batches committed after it, so
+    their cost no longer grows with the number of past micro-batches.  The snapshot is
+    written to its own folder and committed by a marker written last; a compaction that
+    stops half-way leaves the previous state in use.  Batch folders are left in place for
+    the storage's retention rules.  Returns the last batch folded in.
+    """
+    batches = _committed_batches(spark, out)
+    if not batches:
+        return None
+    upto = max(batches)
+    target = _snapshot_dir(out, upto)
+    events = _stored_events(spark, out, upto=None).dropDuplicates(["seq"])
+    events.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "events"))
+    if _exists(spark, os.path.join(out, "lists")):
+        latest_lists(spark, out).write.mode("overwrite").parquet(os.path.join(target, "lists"))
+    spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
+        os.path.join(out, "snapshot_commits", f"upto={upto}")
+    )
+    return upto
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """All accepted events of committed batches, each ``seq`` once."""
-    stored = _stored_events(spark, out)
-    if "bucket" not in stored.columns:
-        return spark.createDataFrame([], "seq long, uid long, mid long, score double, ts long")
-    return stored.select("seq", "uid", "mid", "score", "ts").dropDuplicates(["seq"])
+    return _stored_events(spark, out).select("seq", "uid", "mid", "score", "ts").dropDuplicates(["seq"])
 
 
 def ingest_rating_log(lines: DataFrame, out: str, available_now: bool = True, interval: str = "2 seconds") -> StreamingQuery:
@@ -121,12 +163,20 @@ def _lists_dir(out: str, batch_id: int) -> str:
 
 def latest_lists(spark: SparkSession, out: str) -> DataFrame:
     """The current per-user lists: for each user, the list of the newest committed batch
-    that touched the user (batches write only the lists they change)."""
-    versions = sorted(_committed_batches(spark, out))
+    that touched the user (batches write only the lists they change), over the newest
+    compacted snapshot."""
+    schema = f"uid long, recs {RECS.simpleString()}"
+    snap = _latest_snapshot(spark, out)
+    versions = sorted(b for b in _committed_batches(spark, out) if snap is None or b > snap)
     paths = [_lists_dir(out, b) for b in versions if _exists(spark, _lists_dir(out, b))]
-    if not paths:
-        return spark.createDataFrame([], f"uid long, recs {RECS.simpleString()}")
-    deltas = spark.read.schema(f"uid long, recs {RECS.simpleString()}, batch_id long").option("basePath", os.path.join(out, "lists")).parquet(*paths)
+    parts = []
+    if paths:
+        parts.append(spark.read.schema(f"{schema}, batch_id long").option("basePath", os.path.join(out, "lists")).parquet(*paths))
+    if snap is not None and _exists(spark, os.path.join(_snapshot_dir(out, snap), "lists")):
+        parts.append(spark.read.schema(schema).parquet(os.path.join(_snapshot_dir(out, snap), "lists")).withColumn("batch_id", F.lit(snap).cast("long")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    deltas = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return deltas.groupBy("uid").agg(F.max_by("recs", "batch_id").alias("recs"))
 
 

@@ -83,3 +83,35 @@ def test_ingest_survives_restart(spark, tmp_path):
     from reelrank.plans.rating_log import rating_events
 
     assert got == spark_rows(rating_events(spark, folder))
+
+
+def test_compaction_keeps_results(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    logdir = _split_log(folder, str(tmp_path / "log"), 4)
+    partial = str(tmp_path / "partial")
+    os.makedirs(partial)
+    names = sorted(os.listdir(logdir))
+    for f in names[:2]:
+        os.link(os.path.join(logdir, f), os.path.join(partial, f))
+    out = str(tmp_path / "state")
+    edges_path = str(tmp_path / "edges")
+    from reelrank.operators.content import content_similarity
+
+    content_similarity(spark.read.parquet(os.path.join(folder, "films.parquet"))).write.parquet(edges_path)
+    history = spark.read.parquet(os.path.join(folder, "film_ratings.parquet"))
+    def run():
+        lines = rating_stream.read_rating_stream(spark, partial, files_per_trigger=1)
+        rating_stream.stream_recommendations(lines, history, edges_path, out).awaitTermination()
+
+    run()
+    before = spark_rows(rating_stream.latest_lists(spark, out))
+    assert rating_stream.compact(spark, out) is not None
+    assert spark_rows(rating_stream.latest_lists(spark, out)) == before
+    # The rest of the log arrives after compaction; the stream resumes on the same checkpoint.
+    for f in names[2:]:
+        os.link(os.path.join(logdir, f), os.path.join(partial, f))
+    run()
+    assert spark_rows(rating_stream.latest_lists(spark, out)) == spark_rows(stream.stream_lists_batch(spark, folder))
+    from reelrank.plans.rating_log import rating_events
+
+    assert spark_rows(rating_stream.read_events(spark, out)) == spark_rows(rating_events(spark, folder))
