@@ -185,14 +185,26 @@ def stream_recommendations(
 ) -> StreamingQuery:
     """Keep every user's re-ranked list current from the log stream.
 
-    Per micro-batch: store the batch's events, find the users it touches, recompute those
-    users' lists from all their stored events (reading only their uid buckets), the rating
-    ``history`` and the similarity edges stored at ``edges_path`` (loaded once for the
-    run), and write the new lists of those users only.  Readers take each user's list
+    The rating ``history``'s seen pairs are stored once, bucketed by uid.  Per micro-batch:
+    store the batch's events, find the users it touches, recompute those users' lists from
+    all their stored events and seen pairs (reading only their uid buckets) and the
+    similarity edges stored at ``edges_path`` (loaded once for the run), and write the new
+    lists of those users only.  Readers take each user's list
     from the newest committed batch that touched the user (:func:`latest_lists`), so a
     batch costs in proportion to its users, not to the whole list table.
     """
 
+    spark = lines.sparkSession
+    seen_path = os.path.join(out, "seen_history")
+    if not _exists(spark, os.path.join(seen_path, "_SUCCESS")):
+        # The history's seen pairs, bucketed by uid like the events, stored once per state
+        # folder: a micro-batch then reads only its users' buckets, never the whole history.
+        (
+            history.select("uid", "mid").distinct()
+            .withColumn("bucket", F.pmod(F.xxhash64("uid"), F.lit(EVENT_BUCKETS)).cast("int"))
+            .write.mode("overwrite").partitionBy("bucket").parquet(seen_path)
+        )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _committed(spark, out, batch_id):
@@ -209,7 +221,12 @@ def stream_recommendations(
                 .dropDuplicates(["seq"])
             )
             users = touched.select("uid").distinct()
-            fresh = user_stream_lists(mine, history.join(users, "uid", "left_semi"), spark.read.parquet(edges_path))
+            seen = (
+                spark.read.schema("uid long, mid long, bucket int").option("basePath", seen_path).parquet(seen_path)
+                .filter(F.col("bucket").isin(buckets))
+                .join(users, "uid", "left_semi")
+            )
+            fresh = user_stream_lists(mine, seen, spark.read.parquet(edges_path))
             # Only the touched users' lists are written; each replaces that user's list whole.
             fresh.write.mode("overwrite").parquet(_lists_dir(out, batch_id))
         new_events.unpersist()
