@@ -38,6 +38,13 @@ def pack_lists(df: DataFrame, key: str, item: str = "mid", score: str = "score",
     )
 
 
+def pack_by_score(df: DataFrame, key: str, item: str = "mid", score: str = "score", out: str = "recs") -> DataFrame:
+    """Unranked rows ``(key, item, score)`` to one list per key ordered by score descending,
+    then item: the order is made by sorting each gathered list, with no window pass."""
+    collected = F.array_sort(F.collect_list(F.struct((-F.col(score)).alias("neg"), F.col(item).alias("i"), F.col(score).alias("s"))))
+    return df.groupBy(key).agg(F.transform(collected, lambda x: F.struct(x["i"].alias("mid"), x["s"].alias("score"))).alias(out))
+
+
 def top_of_lists(lists: DataFrame, keys: DataFrame, key: str, n: int) -> DataFrame:
     """The best ``n`` entries of the stored ranked lists ``(key, rank, ...)`` of each requested key.
 

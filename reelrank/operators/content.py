@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round6
-from reelrank.functions.ranking import pack_lists, rank_within
+from reelrank.functions.ranking import pack_by_score, rank_within
 from reelrank.session import materialize
 
 
@@ -107,5 +107,4 @@ def top_edges(edges: DataFrame, k: int = 20) -> DataFrame:
 
 def edge_lists(edges: DataFrame) -> DataFrame:
     """One uncapped ordered list ``array<struct<mid, score>>`` per film with edges."""
-    ranked = rank_within(edges, ["mid"], [F.col("score").desc(), F.col("other_mid").asc()])
-    return pack_lists(ranked, "mid", item="other_mid")
+    return pack_by_score(edges, "mid", item="other_mid")

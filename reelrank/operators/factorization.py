@@ -97,10 +97,11 @@ def user_recommendations(model: ALSModel, k: int = 20, seen: DataFrame | None =
     return top_k_items(users, items, k, seen_pairs)
 
 
-def item_similarity(model: ALSModel, threshold: float = 0.6) -> DataFrame:
-    """Cosine edges between the items' latent vectors, above ``threshold``, ranked per item."""
+def item_similarity(model: ALSModel, threshold: float = 0.6, ranked: bool = True) -> DataFrame:
+    """Cosine edges between the items' latent vectors, above ``threshold`` (ranked per item
+    unless ``ranked=False``)."""
     vecs = usable_vectors(model.itemFactors, "id", F.col("features"), model.rank, nonzero=True)
-    return similarity_edges(vecs, threshold)
+    return similarity_edges(vecs, threshold, ranked=ranked)
 
 
 def split_ratings(ratings: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:

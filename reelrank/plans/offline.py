@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.ranking import pack_lists
+from reelrank.functions.ranking import pack_by_score, pack_lists
 from reelrank.operators import factorization as fz
 from reelrank.plans._io import load
 from reelrank.session import new_run_dir
@@ -42,9 +42,8 @@ def offline_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     write_table(fz.user_recommendations(model, USER_LIST_SIZE), os.path.join(out, "user_recs_long"), cluster_by=["uid", "rank"])
     user_long = spark.read.parquet(os.path.join(out, "user_recs_long"))
     write_table(pack_lists(user_long, "uid"), os.path.join(out, "user_recs"), cluster_by=["uid"])
-    write_table(fz.item_similarity(model), os.path.join(out, "item_sims_long"), cluster_by=["mid", "rank"])
-    sims = spark.read.parquet(os.path.join(out, "item_sims_long"))
-    write_table(pack_lists(sims, "mid", item="other_mid"), os.path.join(out, "item_recs"), cluster_by=["mid"])
+    edges = fz.item_similarity(model, ranked=False)
+    write_table(pack_by_score(edges, "mid", item="other_mid"), os.path.join(out, "item_recs"), cluster_by=["mid"])
     return user_long.select("uid", "rank", "mid", "score")
 
 

@@ -59,3 +59,11 @@ def test_genre_membership_paths_agree(spark, folder, monkeypatch):
     broadcast = rows(st.genre_membership(films, genres))
     monkeypatch.setattr(st, "GENRE_BROADCAST_LIMIT", 0)
     assert rows(st.genre_membership(films, genres)) == broadcast
+
+
+def test_pack_by_score_orders_and_breaks_ties(spark):
+    from reelrank.functions.ranking import pack_by_score
+
+    df = spark.createDataFrame([(1, 5, 0.7), (1, 3, 0.9), (1, 4, 0.7), (2, 9, 0.1)], "mid long, other_mid long, score double")
+    got = {r.mid: [tuple(x) for x in r.recs] for r in pack_by_score(df, "mid", item="other_mid").collect()}
+    assert got == {1: [(3, 0.9), (4, 0.7), (5, 0.7)], 2: [(9, 0.1)]}
