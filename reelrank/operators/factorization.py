@@ -193,10 +193,11 @@ def tune_als(
         row = rmse_report(predictions(model, test)).first()
         return {"rank": int(rank), "reg": float(reg), "rmse": row["rmse"], "coverage": (row["covered"] / n_test) if n_test else None}
 
-    # Fits are independent Spark jobs; a few run at once so small fits share the cluster.
-    settings = [(rank, reg) for rank in ranks for reg in regs]
+    # Fits are independent Spark jobs; a few run at once so small fits share the cluster,
+    # the largest ranks first so that no big fit is left running alone at the end.
+    settings = sorted(((rank, reg) for rank in ranks for reg in regs), key=lambda t: (-t[0], t[1]))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        grid = list(pool.map(fit_one, settings))
+        grid = sorted(pool.map(fit_one, settings), key=lambda g: (g["rank"], g["reg"]))
     usable = [g for g in grid if g["rmse"] is not None]
     best = min(usable, key=lambda g: (g["rmse"], g["rank"], g["reg"])) if usable else None
     for g in grid:

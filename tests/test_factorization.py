@@ -86,3 +86,12 @@ def test_offline_job_laws(spark):
     assert recs.join(ratings.select("mid").distinct(), "mid", "left_anti").count() == 0
     assert recs.filter(F.col("score") <= 0).count() == 0
     assert recs.groupBy("uid").agg(F.max("rank").alias("m"), F.count("*").alias("n")).filter("m != n or n > 20").count() == 0
+
+
+def test_tune_grid_shape(planted):
+    grid, best = fz.tune_als(planted, ranks=(2, 3), regs=(0.1, 0.01), iterations=3)
+    assert [(g["rank"], g["reg"]) for g in grid] == [(2, 0.01), (2, 0.1), (3, 0.01), (3, 0.1)]
+    assert sum(g["best"] for g in grid) == 1
+    chosen = next(g for g in grid if g["best"])
+    assert best == {"rank": chosen["rank"], "reg": chosen["reg"]}
+    assert chosen["rmse"] == min(g["rmse"] for g in grid)
