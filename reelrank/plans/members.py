@@ -172,3 +172,18 @@ def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
         write_table(ops.delete_rows(table, key_df, cols), path, cluster_by=[cols[0]])
         rows.append((name, table.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
+
+ADD_GENRE_PREFERENCES_SQL = f"""
+WITH added AS ({ADD_USERS_SQL}),
+everyone AS (SELECT username, uid, is_new, ts, pref_genres FROM members UNION ALL SELECT * FROM added),
+req AS (
+  SELECT username, ts_ms, request_id,
+    CASE WHEN NOT contains(genres, ',') THEN [genres]
+         WHEN regexp_replace(genres, ',+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(genres, ',+$', ''), ',') END AS pieces
+  FROM member_requests WHERE kind = 'prefs' AND genres IS NOT NULL),
+agg AS (SELECT username, flatten(list(pieces ORDER BY ts_ms, request_id)) AS added FROM req GROUP BY username)
+SELECT e.username, e.uid, CASE WHEN a.added IS NOT NULL THEN false ELSE e.is_new END AS is_new, e.ts,
+       CASE WHEN a.added IS NOT NULL THEN list_concat(e.pref_genres, a.added) ELSE e.pref_genres END AS pref_genres
+FROM everyone e LEFT JOIN agg a ON a.username = e.username
+"""
