@@ -120,3 +120,13 @@ WITH s AS (SELECT line_id, string_split(regexp_replace(value, '\\r$', ''), ',')
 SELECT line_id, {_t('f[1]')}::BIGINT AS uid, {_t('f[2]')}::BIGINT AS mid, {_t('f[3]')} AS tag, {_t('f[4]')}::BIGINT AS ts
 FROM s WHERE {_shape(4)} AND {_INT.format(x=_t('f[1]'))} AND {_INT.format(x=_t('f[2]'))} AND {_INT.format(x=_t('f[4]'))}
 """
+
+LOAD_CATALOG_SQL = f"""
+WITH acc AS (
+  SELECT 'movies' AS file, count(*) AS accepted FROM ({READ_MOVIE_FILE_SQL})
+  UNION ALL SELECT 'ratings', count(*) FROM ({READ_RATING_FILE_SQL})
+  UNION ALL SELECT 'tags', count(*) FROM ({READ_TAG_FILE_SQL})),
+l AS (SELECT file, count(*) AS lines FROM loader_lines GROUP BY file)
+SELECT f.file, coalesce(l.lines, 0)::BIGINT AS lines, acc.accepted::BIGINT AS accepted, (coalesce(l.lines, 0) - acc.accepted)::BIGINT AS rejected
+FROM (VALUES ('movies'), ('ratings'), ('tags')) f(file) LEFT JOIN l ON l.file = f.file JOIN acc ON acc.file = f.file
+"""

@@ -168,3 +168,10 @@ WITH b AS (SELECT uid, floor(score / 0.5 + 0.5) AS b FROM film_ratings)
 SELECT uid, list_value(""" + ", ".join(f"sum(CASE WHEN b = {i} THEN 1 ELSE 0 END)::BIGINT" for i in range(1, 11)) + """) AS counts
 FROM b GROUP BY uid
 """
+
+COMPUTE_STATISTICS_SQL = f"""
+SELECT 'rating_counts' AS table_name, count(*)::BIGINT AS row_count FROM ({RATING_COUNTS_SQL})
+UNION ALL SELECT 'monthly_rating_counts', count(*)::BIGINT FROM ({MONTHLY_RATING_COUNTS_SQL})
+UNION ALL SELECT 'average_scores', count(*)::BIGINT FROM ({AVERAGE_SCORES_SQL})
+UNION ALL SELECT 'genre_top_items', count(*)::BIGINT FROM ({GENRE_TOP_ITEMS_SQL})
+"""

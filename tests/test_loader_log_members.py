@@ -12,6 +12,7 @@ CASES = [
     (loader.read_movie_file, loader.READ_MOVIE_FILE_SQL),
     (loader.read_rating_file, loader.READ_RATING_FILE_SQL),
     (loader.read_tag_file, loader.READ_TAG_FILE_SQL),
+    (loader.load_catalog, loader.LOAD_CATALOG_SQL),
     (rating_log.extract_rating_events, rating_log.EXTRACT_RATING_EVENTS_SQL),
     (rating_log.parse_rating_events, rating_log.PARSE_RATING_EVENTS_SQL),
     (members.member_uid_collisions, members.MEMBER_UID_COLLISIONS_SQL),

@@ -15,6 +15,7 @@ CASES = [
     (statistics.most_rated_items, statistics.MOST_RATED_ITEMS_SQL),
     (statistics.newest_items, statistics.NEWEST_ITEMS_SQL),
     (statistics.rating_histogram, statistics.RATING_HISTOGRAM_SQL),
+    (statistics.compute_statistics, statistics.COMPUTE_STATISTICS_SQL),
     (catalog.tag_sets, catalog.TAG_SETS_SQL),
     (catalog.items_with_tags, catalog.ITEMS_WITH_TAGS_SQL),
     (catalog.item_details, catalog.ITEM_DETAILS_SQL),
