@@ -187,3 +187,19 @@ SELECT e.username, e.uid, CASE WHEN a.added IS NOT NULL THEN false ELSE e.is_new
        CASE WHEN a.added IS NOT NULL THEN list_concat(e.pref_genres, a.added) ELSE e.pref_genres END AS pref_genres
 FROM everyone e LEFT JOIN agg a ON a.username = e.username
 """
+
+DELETE_ROWS_SQL = """
+WITH active AS (SELECT uid FROM film_ratings UNION SELECT uid FROM film_tags),
+gone_members AS (SELECT username FROM members WHERE is_new AND uid NOT IN (SELECT uid FROM active)),
+gone_films AS (
+  SELECT DISTINCT mid FROM films
+  WHERE coalesce(genres, '') = '' AND mid NOT IN (SELECT mid FROM film_ratings) AND mid NOT IN (SELECT mid FROM film_tags))
+SELECT 'members' AS table_name, (SELECT count(*) FROM members)::BIGINT AS rows_before,
+       (SELECT count(*) FROM members WHERE username NOT IN (SELECT username FROM gone_members))::BIGINT AS rows_after
+UNION ALL SELECT 'film_ratings', (SELECT count(*) FROM film_ratings)::BIGINT,
+       (SELECT count(*) FROM film_ratings WHERE mid IN (SELECT mid FROM films))::BIGINT
+UNION ALL SELECT 'film_tags', (SELECT count(*) FROM film_tags)::BIGINT,
+       (SELECT count(*) FROM film_tags WHERE trim(tag) <> '')::BIGINT
+UNION ALL SELECT 'films', (SELECT count(*) FROM films)::BIGINT,
+       (SELECT count(*) FROM films WHERE mid NOT IN (SELECT mid FROM gone_films))::BIGINT
+"""

@@ -22,6 +22,7 @@ CASES = [
     (members.append_tags, members.APPEND_TAGS_SQL),
     (members.extend_item_tag_text, members.EXTEND_ITEM_TAG_TEXT_SQL),
     (members.add_genre_preferences, members.ADD_GENRE_PREFERENCES_SQL),
+    (members.delete_rows, members.DELETE_ROWS_SQL),
 ]
 
 
