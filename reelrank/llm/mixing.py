@@ -23,7 +23,7 @@ from reelrank.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-BLOCK = 20_000
+BLOCK = 2_000
 LANDING = 12
 SEED = 20_260_102
 WORD = r"[^\x20\x09-\x0D]+"
