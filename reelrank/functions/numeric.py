@@ -14,4 +14,6 @@ def round6(col: Column, digits: int = 6) -> Column:
     keeps such scores on the side they really lie, as other engines round them.
     """
     scale = float(10**digits)
-    return F.signum(col) * F.floor(F.abs(col) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    # From here on a double has no such decimals left, and the scaled value no exact half.
+    rounded = F.signum(col) * F.floor(F.abs(col) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(col) < 2.0**52 / scale, rounded).otherwise(col)

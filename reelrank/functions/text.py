@@ -15,6 +15,11 @@ _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
+def strip_ws(col: Column) -> Column:
+    """Remove leading and trailing white space only."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def strip_ws_ctrl(col: Column) -> Column:
     """Remove leading and trailing white space and control characters."""
     return F.regexp_replace(col, _EDGE_WS_CTRL, "")
@@ -37,7 +42,7 @@ def java_split(col: Column, sep: str) -> Column:
     one empty piece); a text made only of separators gives no pieces.
     """
     quoted = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(col, f"({quoted})+$", "")
+    stripped = F.regexp_replace(col, f"({quoted})+\\z", "")
     return (
         F.when(col.isNull(), F.lit(None))
         .when(~col.contains(sep), F.array(col))

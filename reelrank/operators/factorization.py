@@ -134,16 +134,16 @@ def leave_one_user_out_rmse(ratings: DataFrame) -> DataFrame:
 
     Rows are folded to ``(uid, mid)`` sums and per-film sums before any join, so a film
     with a third of all ratings is one row on each side of the join.  The squared error of
-    a pair's ``c`` rows with sum ``s`` and square sum ``q`` against prediction ``p`` is
-    ``q - 2ps + cp^2``.
+    a pair's ``c`` rows with sum ``s`` and variance ``v`` against prediction ``p`` is
+    ``c (v + (s/c - p)^2)``, which rounding cannot make negative.
     """
     pairs = ratings.groupBy("uid", "mid").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("score").alias("s"), F.sum(F.col("score") * F.col("score")).alias("q")
+        F.count(F.lit(1)).alias("c"), F.sum("score").alias("s"), F.var_pop("score").alias("v")
     )
     films = pairs.groupBy("mid").agg(F.sum("c").alias("film_c"), F.sum("s").alias("film_s"))
     joined = pairs.join(films, "mid").withColumn("others", F.col("film_c") - F.col("c"))
     p = (F.col("film_s") - F.col("s")) / F.col("others")
-    err = F.col("q") - 2 * p * F.col("s") + F.col("c") * p * p
+    err = F.col("c") * (F.col("v") + F.pow(F.col("s") / F.col("c") - p, 2))
     covered = F.col("others") > 0
     return joined.agg(
         F.sqrt(F.sum(F.when(covered, err)) / F.sum(F.when(covered, F.col("c")))).alias("rmse"),

@@ -15,10 +15,7 @@ from reelrank.functions.time import year_month
 
 # English month names, in calendar order, as release dates spell them.
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
-_RELEASE_DATE = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})$"
-
-# Largest genre list joined by broadcast; longer lists use the substring equi-join.
-GENRE_BROADCAST_LIMIT = 10_000
+_RELEASE_DATE = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})\z"
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -47,29 +44,26 @@ def genre_membership(films: DataFrame, genres: DataFrame, match: str = "contains
     ``match="exact"`` instead requires one of the film's pipe-separated genres to equal the
     genre, ignoring case (so Music no longer matches Musical).
 
-    The genre list is a small dimension table: it is broadcast when its size is checked to
-    be within ``GENRE_BROADCAST_LIMIT``.  Beyond that, every substring of each film's genre
-    text with a length some genre has (the distinct lengths are a short list) is generated
-    and equi-joined, which never pairs every film with every genre.
+    An empty genre is contained in every non-empty text.  Every substring of each distinct
+    genre text with a length that some genre has is generated and equi-joined, so no film is
+    paired with every genre, however long the list.
     """
     texts = films.select("mid", F.lower("genres").alias("g")).filter(F.col("g").isNotNull() & (F.col("g") != "")).distinct()
-    names = genres.select("genre", F.lower("genre").alias("needle"))
+    names = genres.select("genre", F.lower("genre").alias("needle")).filter(F.col("needle").isNotNull())
     if match == "exact":
         parts = texts.select("mid", F.explode(F.split("g", r"\|")).alias("needle"))
         return parts.join(names, "needle").select("mid", "genre").distinct()
-    if genres.count() <= GENRE_BROADCAST_LIMIT:
-        pairs = texts.join(F.broadcast(names), F.col("g").contains(F.col("needle")))
-        return pairs.select("mid", "genre").distinct()
-    names = names.filter(F.col("needle") != "")
-    lengths = sorted(r.n for r in names.select(F.length("needle").alias("n")).distinct().collect())
+    lengths = sorted(row.n for row in names.select(F.length("needle").alias("n")).distinct().collect())
+    starts = F.sequence(F.lit(1), F.length("g") - F.col("n") + 1)
     subs = (
-        texts.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("g") - F.col("n") + 1, F.lit(0)))))
-        .filter(F.col("start") >= 1)
-        .select("mid", F.expr("substring(g, start, n)").alias("needle"))
+        texts.select("g").distinct()
+        .select("g", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n"))
+        .filter(F.col("n") <= F.length("g"))
+        .select("g", "n", F.explode(starts).alias("start"))
+        .select("g", F.expr("substring(g, start, n)").alias("needle"))
         .distinct()
     )
-    return subs.join(names, "needle").select("mid", "genre").distinct()
+    return texts.join(subs.join(names, "needle").select("g", "genre").distinct(), "g").select("mid", "genre").distinct()
 
 
 def genre_top_items(films: DataFrame, ratings: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import is_decimal_text, is_int32_text, strip_ws_ctrl
+from reelrank.functions.text import is_decimal_text, is_int32_text, strip_ws, strip_ws_ctrl
 from reelrank.schemas import FILM_COLUMNS
 
 
@@ -30,10 +30,14 @@ def _field_count_ok(fields: Column, n: int) -> Column:
     return (F.size(fields) == n) | ((F.size(fields) > n) & F.forall(extra, lambda x: x == ""))
 
 
-def _split_checked(lines: DataFrame, sep_regex: str, n: int) -> DataFrame:
-    """Split into fields, check the field count, and trim each of the first ``n`` fields once."""
+def _split_checked(lines: DataFrame, sep_regex: str, n: int, white_space_only: tuple[int, ...] = ()) -> DataFrame:
+    """Split into fields, check the field count, and trim each of the first ``n`` fields once.
+
+    Fields in ``white_space_only`` keep control characters, so that numbers with any are rejected.
+    """
+    trimmed = lambda i, field: (strip_ws if i in white_space_only else strip_ws_ctrl)(field)
     df = lines.withColumn("_raw", F.split(F.col("value"), sep_regex, -1)).withColumn("_shape_ok", _field_count_ok(F.col("_raw"), n))
-    return df.select("*", *[strip_ws_ctrl(F.when(F.col("_shape_ok"), F.col("_raw")[i])).alias(f"_t{i}") for i in range(n)])
+    return df.select("*", *[trimmed(i, F.when(F.col("_shape_ok"), F.col("_raw")[i])).alias(f"_t{i}") for i in range(n)])
 
 
 def _finish(df: DataFrame, reason: Column, columns: list[Column]) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +49,7 @@ def _finish(df: DataFrame, reason: Column, columns: list[Column]) -> tuple[DataF
 
 def read_movie_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ten ``^``-separated fields; the id must be a 32-bit integer, text is trimmed and kept."""
-    df = _split_checked(lines, r"\^", 10)
+    df = _split_checked(lines, r"\^", 10, white_space_only=(0,))
     mid_text = F.col("_t0")
     reason = F.when(~F.col("_shape_ok"), F.lit("field count")).when(~is_int32_text(mid_text), F.lit("bad mid"))
     cols = [F.col("line_id"), mid_text.cast("long").alias("mid")] + [
@@ -78,7 +82,7 @@ def read_rating_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_tag_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Four ``,``-separated fields ``uid,mid,tag,ts``; a trailing carriage return is the line end."""
     unterminated = lines.withColumn("value", F.regexp_replace("value", "\r$", ""))
-    df = _split_checked(unterminated, ",", 4)
+    df = _split_checked(unterminated, ",", 4, white_space_only=(0, 1, 3))
     uid, mid, ts = (F.col(f"_t{i}") for i in (0, 1, 3))
     tag = F.col("_t2")
     reason = (

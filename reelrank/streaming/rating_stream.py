@@ -126,6 +126,9 @@ def compact(spark: SparkSession, out: str) -> int | None:
     if not batches:
         return None
     upto = max(batches)
+    newest = _latest_snapshot(spark, out)
+    if newest is not None and newest >= upto:
+        return newest  # nothing new; a committed snapshot is never written again
     target = _snapshot_dir(out, upto)
     events = _stored_events(spark, out, upto=None).dropDuplicates(["seq"])
     events.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "events"))

@@ -49,16 +49,44 @@ def test_top_of_lists_and_replacement(spark):
     assert got == {1: [], 2: [(7, 0.5)]}
 
 
-def test_genre_membership_paths_agree(spark, folder, monkeypatch):
-    import os
+def test_empty_genre_is_in_every_genre_text(spark):
+    films = spark.createDataFrame([(1, "Drama"), (2, ""), (3, None)], "mid long, genres string")
+    genres = spark.createDataFrame([("",), ("Drama",), ("A genre longer than any text",)], "genre string")
+    assert rows(genre_membership(films, genres)) == [(1, ""), (1, "Drama")]
+    assert rows(genre_membership(films, genres.limit(0))) == []
 
-    from reelrank.operators import statistics as st
 
-    films = spark.read.parquet(os.path.join(folder, "films.parquet"))
-    genres = spark.read.parquet(os.path.join(folder, "genre_list.parquet"))
-    broadcast = rows(st.genre_membership(films, genres))
-    monkeypatch.setattr(st, "GENRE_BROADCAST_LIMIT", 0)
-    assert rows(st.genre_membership(films, genres)) == broadcast
+def test_rounding_leaves_large_doubles_alone(spark):
+    from reelrank.functions.numeric import round6
+
+    df = spark.createDataFrame([(1e13,), (-1e13,), (2.5e14,), (1.79050249,), (-0.0000005,)], "x double")
+    assert [r[0] for r in df.select(round6(df.x)).collect()] == [1e13, -1e13, 2.5e14, 1.790502, -0.000001]
+
+
+def test_final_line_break_is_text(spark):
+    from reelrank.functions.text import java_split
+
+    df = spark.createDataFrame([("a,b,\n",), ("a,b,,",)], "x string")
+    assert [r[0] for r in df.select(java_split(df.x, ",")).collect()] == [["a", "b", "\n"], ["a", "b"]]
+    films = spark.createDataFrame([(1, "April 1, 2010\n"), (2, "April 1, 2010")], "mid long, issue string")
+    from reelrank.operators.statistics import release_date
+
+    assert [r[0] is None for r in films.select(release_date(films.issue)).collect()] == [True, False]
+
+
+def test_control_characters_do_not_pass_as_ids(spark):
+    from reelrank.sources.loader import read_tag_file
+
+    lines = spark.createDataFrame([(1, "tags", "\x011,2,fun,3\r"), (2, "tags", " 1 ,2,fun,3\r")], "line_id long, file string, value string")
+    accepted, rejected = read_tag_file(lines)
+    assert [r.line_id for r in accepted.collect()] == [2] and [r.reason for r in rejected.collect()] == ["bad uid"]
+
+
+def test_equal_scores_have_no_error(spark):
+    from reelrank.operators.factorization import leave_one_user_out_rmse
+
+    ratings = spark.createDataFrame([(u, 1, 0.7) for u in range(7)], "uid long, mid long, score double")
+    assert abs(leave_one_user_out_rmse(ratings).first()["rmse"]) < 1e-12
 
 
 def test_pack_by_score_orders_and_breaks_ties(spark):

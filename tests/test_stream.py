@@ -105,7 +105,9 @@ def test_compaction_keeps_results(spark, tmp_path):
 
     run()
     before = spark_rows(rating_stream.latest_lists(spark, out))
-    assert rating_stream.compact(spark, out) is not None
+    covered = rating_stream.compact(spark, out)
+    assert covered is not None
+    assert rating_stream.compact(spark, out) == covered  # nothing new: the snapshot stays as it is
     assert spark_rows(rating_stream.latest_lists(spark, out)) == before
     # The rest of the log arrives after compaction; the stream resumes on the same checkpoint.
     for f in names[2:]:
