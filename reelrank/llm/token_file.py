@@ -60,8 +60,15 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
         encode = lambda texts: [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        letters, model = re.compile("[a-z]+").fullmatch, tokenizer.model
+
+        def encode_words(words: list[str]) -> list[list[int]]:
+            # Normalising and splitting leave a word of plain letters as it is, so the model alone encodes it.
+            others = iter(encode([w for w in words if not letters(w)]))
+            return [[token.id for token in model.tokenize(w)] if letters(w) else next(others) for w in words]
+
         special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        encoder, end = WordEncoder(encode), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(encode_words), np.array([end_id], "<u4").tobytes()
         start, size, held, held_ids = 0, 0, [], []
 
         def chunk() -> pa.RecordBatch:
