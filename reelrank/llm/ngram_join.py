@@ -28,7 +28,7 @@ from reelrank.sources.tables import read_table
 
 WORD_SLOTS = 1 << 17
 GRAM_SLOTS = 1 << 16
-GROUP_SETS = 150
+GROUP_SETS = 600
 MAX_BLOCKS = 32
 TREE_RUN = 16
 
