@@ -49,14 +49,17 @@ def word_hashes(flat: np.ndarray) -> np.ndarray:
 
 
 def shingle_hashes(words: np.ndarray, text_of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``n`` words and the text of each; a text of fewer words is one run."""
+    """Hashes of all runs of ``n`` words and the text of each; a text of fewer words is one run.
+
+    A run hashes alike whatever ``n`` it was found with.
+    """
     mixed = np.zeros(len(words), np.uint64)
     last = np.full(len(words), True)
     for k in range(n):
         inside = np.zeros(len(words), bool)
         inside[: len(words) - k] = text_of[k:] == text_of[: len(words) - k]
-        mixed = np.where(inside, (mixed ^ np.roll(words, -k)) * np.uint64(0x9E3779B97F4A7C15), mixed)
-        mixed ^= mixed >> np.uint64(32)
+        longer = (mixed ^ np.roll(words, -k)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = np.where(inside, longer ^ (longer >> np.uint64(32)), mixed)
         last = inside
     first = np.ones(len(words), bool)
     first[1:] = text_of[1:] != text_of[:-1]
