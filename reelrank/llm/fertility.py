@@ -112,7 +112,8 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[m.split()[0] for m in MEASURES.split(", ")])
 
     measured.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(measured, MEASURES)(text)
+    # So marked, the optimiser does not measure again for a filter on what was measured.
+    return F.pandas_udf(measured, MEASURES).asNondeterministic()(text)
 
 
 def base_failed(m: Column) -> Column:
