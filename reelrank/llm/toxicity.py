@@ -20,8 +20,9 @@ from reelrank.sources.tables import read_table
 FEATURES = 1 << 22
 STEMS = (3, 4, 5, 6, 7)  # bytes of a word's beginning, which its inflected and compound forms share
 TRAINING_ROWS = 12_000  # labelled documents used for training, drawn by a hash of their id
+# Chosen by three-fold cross-validation within the training rows.
 EPOCHS = 5
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 4.0, 0.0
+ALPHA, BETA, L1, L2 = 0.5, 1.0, 12.0, 0.0
 TOXIC_FROM = 0.3
 
 
