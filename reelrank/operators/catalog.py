@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.schemas import FILM_COLUMNS
+from reelrank.session import materialize
 
 
 def distinct_films(films: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def distinct_films(films: DataFrame) -> DataFrame:
     return films.select(*FILM_COLUMNS).distinct()
 
 
+def one_per_film(films: DataFrame) -> DataFrame:
+    """One catalogue row per mid: the least in column order, nulls first."""
+    text_columns = FILM_COLUMNS[1:]
+    return films.groupBy("mid").agg(F.min(F.struct(*text_columns)).alias("row")).select("mid", *[F.col("row")[c].alias(c) for c in text_columns])
+
+
 def film_names(films: DataFrame) -> DataFrame:
     """One ``(mid, name)`` per film; a mid with several names keeps the least by code point."""
     return films.groupBy("mid").agg(F.min("name").alias("name"))
@@ -49,6 +56,30 @@ def item_details(films: DataFrame, averages: DataFrame) -> DataFrame:
     )
 
 
+def film_pages(films: DataFrame, averages: DataFrame, tags: DataFrame, similar: DataFrame, shown: int = 6) -> DataFrame:
+    """Everything a film's page shows, one row per film.
+
+    ``similar`` holds ranked lists ``(mid, rank, other_mid)``.  The first ``shown`` films of a
+    list appear with their names and mean scores; those missing from ``films`` are left out and
+    not replaced.  Tags keep their repeats, oldest first.
+    """
+    scored = one_per_film(films).join(averages.select("mid", "avg_score"), "mid", "left")
+    details = materialize(scored.select(*FILM_COLUMNS, F.coalesce("avg_score", F.lit(0.0)).alias("avg_score")))
+
+    of_film = F.array_sort(F.collect_list(F.struct("ts", "uid", "tag")))
+    texts = tags.groupBy("mid").agg(F.transform(of_film, lambda t: t["tag"]).alias("tags"))
+
+    shown_films = details.select(F.col("mid").alias("other_mid"), "name", "avg_score")
+    entries = similar.where(F.col("rank") <= shown).select("mid", "rank", "other_mid").join(shown_films, "other_mid")
+    entry = F.struct(F.col("other_mid").alias("mid"), "name", "avg_score")
+    in_order = F.array_sort(F.collect_list(F.struct("rank", entry.alias("film"))))
+    lists = entries.groupBy("mid").agg(F.transform(in_order, lambda e: e["film"]).alias("similar"))
+
+    pages = details.join(texts, "mid", "left").join(lists, "mid", "left")
+    or_empty = lambda name: F.coalesce(name, F.array().cast(pages.schema[name].dataType)).alias(name)
+    return pages.select(*FILM_COLUMNS, "avg_score", or_empty("tags"), or_empty("similar"))
+
+
 def item_tags(tags: DataFrame, films: DataFrame) -> DataFrame:
     """Every tag row whose film is in the catalogue, repeats kept (a semi join never duplicates)."""
     return tags.join(films.select("mid"), "mid", "left_semi").select("uid", "mid", "tag", "ts")

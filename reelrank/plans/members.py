@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelrank.operators import members as ops
 from reelrank.operators.catalog import tag_sets
 from reelrank.plans._io import load
-from reelrank.session import new_run_dir
+from reelrank.plans.rating_log import PARSE_RATING_EVENTS_SQL, rating_events
+from reelrank.session import materialize, new_run_dir
 from reelrank.sources.tables import write_table
 
 
@@ -51,17 +52,33 @@ def normalize_rating_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating write batch: new rating table version, log payloads and the recent-rating queue entries."""
+    """Rating write batch: new rating table version, log payloads and the recent-rating queues."""
     changes = ops.normalize_rating_requests(_requests(spark, folder, "rating_requests"), load(spark, folder, "members"))
     table = ops.upsert_ratings(load(spark, folder, "film_ratings"), changes)
     out = new_run_dir(spark, "upsert_ratings")
     write_table(table, os.path.join(out, "film_ratings"), cluster_by=["uid", "mid"])
     write_table(ops.rating_log_payloads(changes), os.path.join(out, "rating_payloads"), cluster_by=["request_id"])
-    queue = changes.select("uid", "mid", "score", "ts", F.col("request_id").alias("seq"))
-    write_table(queue, os.path.join(out, "recent_queue_entries"), cluster_by=["uid"])
+    write_table(ops.rating_queues(changes), os.path.join(out, "rating_queues"), cluster_by=["uid", "pos"])
     return spark.read.parquet(os.path.join(out, "film_ratings"))
 
 
+def rating_queue_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's queue of recent ratings after the batch of rating requests."""
+    return ops.rating_queues(ops.normalize_rating_requests(_requests(spark, folder, "rating_requests"), load(spark, folder, "members")))
+
+
+def restore_live_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """After a reload of the rating table: bring back what only the service log still holds.
+
+    Writes the rating table with the restored rows added and returns those rows.
+    """
+    ratings = load(spark, folder, "film_ratings")
+    restored = materialize(ops.lost_ratings(ratings, rating_events(spark, folder)))
+    out = new_run_dir(spark, "restore_live_ratings")
+    write_table(ratings.unionByName(restored), os.path.join(out, "film_ratings"), cluster_by=["uid", "mid"])
+    return restored
+
+
 def append_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Tag write batch: new tag table version and the extended search-index tag text."""
     additions = ops.tag_additions(_requests(spark, folder, "tag_requests"), load(spark, folder, "members"))
@@ -122,6 +139,20 @@ SELECT p.uid, p.mid, p.new_score, p.first_ts FROM p
 WHERE NOT EXISTS (SELECT 1 FROM film_ratings f WHERE f.uid = p.uid AND f.mid = p.mid)
 """
 
+RATING_QUEUE_STATE_SQL = f"""
+WITH c AS (
+  SELECT r.uid, r.mid, r.score, row_number() OVER (PARTITION BY r.uid ORDER BY q.ts_ms DESC, q.request_id DESC) AS pos
+  FROM ({NORMALIZE_RATING_REQUESTS_SQL}) r JOIN rating_requests q ON q.request_id = r.request_id)
+SELECT uid, pos::INTEGER AS pos, mid, score FROM c WHERE pos <= 40
+"""
+
+RESTORE_LIVE_RATINGS_SQL = f"""
+WITH e AS (SELECT uid, mid, score, ts, min(seq) AS seq FROM ({PARSE_RATING_EVENTS_SQL}) GROUP BY uid, mid, score, ts)
+SELECT uid, mid, arg_max(score, (ts, seq)) AS score, min(ts) AS ts FROM e
+WHERE NOT EXISTS (SELECT 1 FROM film_ratings f WHERE f.uid = e.uid AND f.mid = e.mid)
+GROUP BY uid, mid
+"""
+
 APPEND_TAGS_SQL = """
 SELECT uid, mid, tag, ts FROM film_tags
 UNION ALL

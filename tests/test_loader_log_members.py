@@ -19,6 +19,8 @@ CASES = [
     (members.add_users, members.ADD_USERS_SQL),
     (members.normalize_rating_requests, members.NORMALIZE_RATING_REQUESTS_SQL),
     (members.upsert_ratings, members.UPSERT_RATINGS_SQL),
+    (members.rating_queue_state, members.RATING_QUEUE_STATE_SQL),
+    (members.restore_live_ratings, members.RESTORE_LIVE_RATINGS_SQL),
     (members.append_tags, members.APPEND_TAGS_SQL),
     (members.extend_item_tag_text, members.EXTEND_ITEM_TAG_TEXT_SQL),
     (members.add_genre_preferences, members.ADD_GENRE_PREFERENCES_SQL),

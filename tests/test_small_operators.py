@@ -95,3 +95,36 @@ def test_pack_by_score_orders_and_breaks_ties(spark):
     df = spark.createDataFrame([(1, 5, 0.7), (1, 3, 0.9), (1, 4, 0.7), (2, 9, 0.1)], "mid long, other_mid long, score double")
     got = {r.mid: [tuple(x) for x in r.recs] for r in pack_by_score(df, "mid", item="other_mid").collect()}
     assert got == {1: [(3, 0.9), (4, 0.7), (5, 0.7)], 2: [(9, 0.1)]}
+
+
+def test_film_pages(spark):
+    from reelrank.operators.catalog import film_pages
+    from reelrank.schemas import FILM_COLUMNS
+
+    film = lambda mid, name, descri=None: (mid, name, descri, *[None] * 7)
+    films = spark.createDataFrame([film(1, "B"), film(1, "A", "x"), film(1, "A"), film(2, "C"), film(3, "D")], "mid long, " + ", ".join(f"{c} string" for c in FILM_COLUMNS[1:]))
+    averages = spark.createDataFrame([(2, 4.5), (9, 1.0)], "mid long, avg_score double")
+    tags = spark.createDataFrame([(7, 1, "b", 5), (7, 1, "b", 5), (3, 1, "c", 5), (9, 1, "a", 6), (1, 9, "z", 1)], "uid long, mid long, tag string, ts long")
+    # The list of film 1 has its first two places filled; film 9 is not in the catalogue.
+    similar = spark.createDataFrame([(1, 1, 9), (1, 2, 2), (1, 3, 3), (2, 1, 1)], "mid long, rank int, other_mid long")
+    pages = {r.mid: r for r in film_pages(films, averages, tags, similar, shown=2).collect()}
+    assert sorted(pages) == [1, 2, 3]
+    assert (pages[1].name, pages[1].descri, pages[1].avg_score, pages[1].tags) == ("A", None, 0.0, ["c", "b", "b", "a"])
+    assert [tuple(x) for x in pages[1].similar] == [(2, "C", 4.5)] and [tuple(x) for x in pages[2].similar] == [(1, "A", 0.0)]
+    assert pages[3].tags == [] and pages[3].similar == []
+
+
+def test_full_queue_drops_its_oldest(spark):
+    from reelrank.operators.members import rating_queues
+
+    changes = spark.createDataFrame([(i, 1, i % 2, 1.0, i // 2) for i in range(6)], "request_id long, uid long, mid long, score double, ts_ms long")
+    assert [(r.pos, r.mid) for r in rating_queues(changes, length=3).orderBy("pos").collect()] == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_replayed_and_late_events_are_restored_once(spark):
+    from reelrank.operators.members import lost_ratings
+
+    events = [(1, 1, 5, 3.0, 20), (2, 1, 5, 4.0, 20), (3, 1, 5, 3.0, 20), (4, 1, 5, 1.0, 10), (5, 2, 5, 2.0, 1)]
+    log = spark.createDataFrame(events, "seq long, uid long, mid long, score double, ts long")
+    ratings = spark.createDataFrame([(2, 5, 0.5, 9)], "uid long, mid long, score double, ts long")
+    assert [tuple(r) for r in lost_ratings(ratings, log).collect()] == [(1, 5, 4.0, 10)]
