@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -38,9 +39,33 @@ CHUNK = pa.schema(
     }
 )
 
-# Between an ASCII letter or digit and ASCII punctuation other than an apostrophe: the
-# vocabulary's split pattern always separates the two, so a space there changes no token.
-JOINT = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
+# ASCII punctuation other than an apostrophe, right after an ASCII letter or digit: the
+# vocabulary's split pattern always separates the two, so a space between changes no token.
+JOINT = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z0-9].)")
+
+
+@lru_cache(maxsize=1)
+def _encoders(tokenizer_json: str) -> tuple[Callable[[list[str]], list[list[int]]], WordEncoder, list[bytes]]:
+    """An encoder of texts, one of words, and the special tokens' strings.
+
+    Spark runs many tasks in one Python worker; those after the first find all this ready.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    letters, model = re.compile("[a-z]+").fullmatch, tokenizer.model
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        # Normalising and splitting leave a word of plain letters as it is, so the model alone encodes it.
+        others = iter(encode([w for w in words if not letters(w)]))
+        return [[token.id for token in model.tokenize(w)] if letters(w) else next(others) for w in words]
+
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    return encode, WordEncoder(encode_words), special
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -55,20 +80,9 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        encode = lambda texts: [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-        letters, model = re.compile("[a-z]+").fullmatch, tokenizer.model
-
-        def encode_words(words: list[str]) -> list[list[int]]:
-            # Normalising and splitting leave a word of plain letters as it is, so the model alone encodes it.
-            others = iter(encode([w for w in words if not letters(w)]))
-            return [[token.id for token in model.tokenize(w)] if letters(w) else next(others) for w in words]
 
-        special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        encoder, end = WordEncoder(encode_words), np.array([end_id], "<u4").tobytes()
+        encode, encoder, special = _encoders(tokenizer_json.value)
+        end = np.array([end_id], "<u4").tobytes()
         start, size, held, held_ids = 0, 0, [], []
 
         def chunk() -> pa.RecordBatch:
@@ -82,7 +96,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
             for where, texts in encoded(batch.column("text").to_pylist()):
                 # A text that holds a special token's string goes to the library as it is.
                 plain = [not any(s in x for s in special) for x in texts]
-                words = [JOINT.sub(b" ", x.lower()).split() if p else [] for x, p in zip(texts, plain)]
+                words = [JOINT.sub(rb" \g<0>", x.lower()).split() if p else [] for x, p in zip(texts, plain)]
                 ids = iter(encoder([w for own in words for w in own]))
                 for doc_id, text, p, own in zip(doc_ids[where], texts, plain, words):
                     found = islice(ids, len(own)) if p else [np.array(encode([text.decode()])[0], "<u4").tobytes()]
