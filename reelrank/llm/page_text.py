@@ -3,6 +3,7 @@
 Pages of a host share their layout.  Every page scores its containers by the prose in them and
 votes, weighted by score, for their paths of tags and classes; then all pages of the host are
 read again at the path that won.  One odd page cannot mislead itself, and no path is configured.
+Text in several sections counts for the element around them, so that an article stays whole.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
         self.parents, self.paths = [0], [""]
+        self.articles = [0]  # nearest article element at or around each container, if any
         self.texts: list[tuple[int, str, bool]] = []  # container, text, inside a link
         self.feed(html)
         self.close()
@@ -61,6 +63,7 @@ class _Page(HTMLParser):
             kind = ".".join([tag, *re.findall("[a-z]+", (named.get("class") or "").lower())])
             self.parents.append(container)
             self.paths.append(f"{self.paths[container]}/{kind}")
+            self.articles.append(len(self.articles) if tag == "article" else self.articles[container])
             container = len(self.paths) - 1
         self.open.append((tag, container, left_out))
 
@@ -95,11 +98,44 @@ class _Page(HTMLParser):
                 scores[self.parents[container]] += length / 2
         return scores
 
+    def prose(self) -> list[int]:
+        """Characters of prose in each container and all inside it, links counting against it."""
+        sums = [0] * len(self.paths)
+        for container, text, linked in self.texts:
+            sums[container] += len(text.strip()) * (-1 if linked else 1)
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.parents[i]] += sums[i]
+        return sums
+
+    def wholes(self) -> dict[str, int]:
+        """For each path the nearest container that holds all prose there, or the article around that."""
+        places, prose = defaultdict(list), self.prose()
+        for i, path in enumerate(self.paths):
+            places[path].append(i)
+        wholes = {}
+        for path, there in places.items():
+            held = {i for i in there if prose[i] > 0} or set(there)
+            while len(held) > 1:  # containers at one path are equally deep
+                held = {self.parents[i] for i in held}
+            (top,) = held
+            wholes[path] = self.articles[top] or top
+        return wholes
+
+    def votes(self) -> dict[str, float]:
+        """Share of the page's score for each path, given to the container that holds all prose there."""
+        scores = {i: score for i, score in self.scores().items() if score > 0}
+        total, wholes, votes = sum(scores.values()), self.wholes(), defaultdict(float)
+        for i, score in scores.items():
+            votes[self.paths[wholes[self.paths[i]]]] += score / total
+        return votes
+
     def text(self, path: str | None) -> str:
-        """Text of the best container at ``path``, or else of the best on the page."""
-        scores = self.scores()
-        there = [i for i in scores if self.paths[i] == path]
-        top = max(there or scores, key=lambda i: (scores[i], -i), default=0)
+        """Text of all containers at ``path`` and what lies around them, or else at the best path of the page."""
+        wholes = self.wholes()
+        if path not in wholes:
+            scores = self.scores()
+            path = self.paths[max(scores, key=lambda i: (scores[i], -i), default=0)]
+        top = wholes[path]
         inside = [False] * len(self.paths)
         for i, parent in enumerate(self.parents):
             inside[i] = i == top or (i > 0 and inside[parent])
@@ -118,10 +154,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             votes: dict[tuple[str, str], float] = defaultdict(float)
             for host, html in zip(batch["host"], batch["html"]):
-                page = _Page(html)
-                scores = {i: score for i, score in page.scores().items() if score > 0}
-                for i, score in scores.items():
-                    votes[host, page.paths[i]] += score / sum(scores.values())
+                for path, share in _Page(html).votes().items():
+                    votes[host, path] += share
             yield pd.DataFrame([(*key, score) for key, score in votes.items()], columns=["of_host", "path", "votes"])
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

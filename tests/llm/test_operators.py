@@ -71,6 +71,23 @@ def test_page_text_follows_the_host(spark):
     assert found == {0: (text, len(text)), 1: (text, len(text)), 2: (text, len(text)), 8: ("", 0), 9: ("", 0)}
 
 
+def read_alone(spark, *bodies):
+    """Main text of pages that each have a host of their own."""
+    rows = [(i, f"http://h{i}.example/", f"<html>{body}</html>") for i, body in enumerate(bodies)]
+    return [r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_keeps_all_parts_of_an_article(spark):
+    text = "Title A lead First part of it The second and longest part of it Third part"
+    parts = "<h1>Title</h1><p>A lead</p><{0}>First part of it</{1}><{0}>The second <b>and</b> longest part of it</{1}><div class=ad>Buy</div><{0}>Third part</{1}>"
+    sections, blocks = parts.format("section><p", "p></section"), parts.format("div", "div")
+    named = "<h1>Title</h1><p>A lead</p><div class=a>First part of it</div><div class=b>The second and longest part of it</div><div>Third part</div>"
+    menu = "<div><a href=x>Home</a></div>"
+    pages = [f"<body>{menu}<article>{inner}</article><footer>End</footer></body>" for inner in (sections, blocks, named)]
+    pages += [f"<body>{menu}<div id=text>{inner}</div><footer>End</footer></body>" for inner in (sections, blocks)]
+    assert read_alone(spark, *pages) == [text] * 5
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, source, "w " * (i % 7 + 1)) for i, source in enumerate(["a"] * 200 + ["b"] * 200 + [None] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
