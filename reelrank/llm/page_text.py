@@ -29,12 +29,27 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored subscribe".split()
 )
+# These also stand in longer names of the wrapper around a whole page, such as layout-sidebar or menu-open.
+LAYOUT_NAMES = frozenset("menu nav navbar navigation sidebar".split())
+# Names such as has-sidebar and page-without-ads tell what is in or around an element, not what it is.
+STATED = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+WHOLE_PAGE = frozenset("html body main".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that hold text themselves; the element around them is the container.
 TEXT_BLOCKS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split())
 
 
+def _marked(names: str) -> tuple[bool, bool]:
+    """Whether class, id and role mark a box to leave out, and whether they may only tell the layout of a wrapper."""
+    if LEFT_OUT_NAMES.isdisjoint(re.findall("[a-z]+", names)):
+        return False, False
+    words = [set(re.findall("[a-z]+", name)) for name in STATED.sub("", names).split()]
+    marks = [name for name in words if name & LEFT_OUT_NAMES]
+    layout = all(name & LEFT_OUT_NAMES <= LAYOUT_NAMES and name - LEFT_OUT_NAMES for name in marks)
+    return bool(marks) and not layout, bool(marks) and layout
+
+
 class _Page(HTMLParser):
     """Pieces of text with the containers around them; unclosed and misplaced tags are tolerated."""
 
@@ -44,8 +59,10 @@ class _Page(HTMLParser):
         self.parents, self.paths = [0], [""]
         self.articles = [0]  # nearest article element at or around each container, if any
         self.texts: list[tuple[int, str, bool]] = []  # container, text, inside a link
+        self.unsure: list[int] = []  # containers that are either a box or a wrapper
         self.feed(html)
         self.close()
+        self._leave_out_boxes()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -56,15 +73,17 @@ class _Page(HTMLParser):
             return
         _, container, left_out = self.open[-1]
         named = dict(attrs)
-        names = re.findall("[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
-        left_out = left_out or tag in LEFT_OUT or "hidden" in named or not LEFT_OUT_NAMES.isdisjoint(names)
-        if not left_out and tag not in INLINE and tag not in TEXT_BLOCKS:
+        box, unsure = (False, False) if tag in WHOLE_PAGE else _marked(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
+        left_out = left_out or tag in LEFT_OUT or "hidden" in named or box
+        if not left_out and (unsure or (tag not in INLINE and tag not in TEXT_BLOCKS)):
             # Numbers in class names differ from page to page.
             kind = ".".join([tag, *re.findall("[a-z]+", (named.get("class") or "").lower())])
             self.parents.append(container)
             self.paths.append(f"{self.paths[container]}/{kind}")
             self.articles.append(len(self.articles) if tag == "article" else self.articles[container])
             container = len(self.paths) - 1
+            if unsure:
+                self.unsure.append(container)
         self.open.append((tag, container, left_out))
 
     def _close_same(self, tag: str) -> None:
@@ -88,6 +107,20 @@ class _Page(HTMLParser):
         if not self.open[-1][2]:
             self.texts.append((self.open[-1][1], data, any(tag == "a" for tag, _, _ in self.open)))
 
+    def _inside(self, tops: set[int]) -> list[bool]:
+        """Whether each container is one of ``tops`` or inside one."""
+        inside = [False] * len(self.paths)
+        for i, parent in enumerate(self.parents):
+            inside[i] = i in tops or (i > 0 and inside[parent])
+        return inside
+
+    def _leave_out_boxes(self) -> None:
+        """A wrapper holds most of the page's prose; all other containers named so are boxes."""
+        if self.unsure:
+            prose = self.prose(of_link=0)
+            boxes = self._inside({i for i in self.unsure if 2 * prose[i] <= prose[0]})
+            self.texts = [piece for piece in self.texts if not boxes[piece[0]]]
+
     def scores(self) -> dict[int, float]:
         """Characters of prose in each container, links counting against it, and half as many for the one around it."""
         scores: dict[int, float] = defaultdict(float)
@@ -98,11 +131,11 @@ class _Page(HTMLParser):
                 scores[self.parents[container]] += length / 2
         return scores
 
-    def prose(self) -> list[int]:
-        """Characters of prose in each container and all inside it, links counting against it."""
+    def prose(self, of_link: int = -1) -> list[int]:
+        """Characters of prose in each container and all inside it, those of links counting ``of_link`` each."""
         sums = [0] * len(self.paths)
         for container, text, linked in self.texts:
-            sums[container] += len(text.strip()) * (-1 if linked else 1)
+            sums[container] += len(text.strip()) * (of_link if linked else 1)
         for i in range(len(sums) - 1, 0, -1):
             sums[self.parents[i]] += sums[i]
         return sums
@@ -135,10 +168,7 @@ class _Page(HTMLParser):
         if path not in wholes:
             scores = self.scores()
             path = self.paths[max(scores, key=lambda i: (scores[i], -i), default=0)]
-        top = wholes[path]
-        inside = [False] * len(self.paths)
-        for i, parent in enumerate(self.parents):
-            inside[i] = i == top or (i > 0 and inside[parent])
+        inside = self._inside({wholes[path]})
         return " ".join("".join(text for container, text, _ in self.texts if inside[container]).split())
 
 

@@ -88,6 +88,12 @@ def test_page_text_keeps_all_parts_of_an_article(spark):
     assert read_alone(spark, *pages) == [text] * 5
 
 
+def test_page_text_reads_inside_named_wrappers(spark):
+    inner = "<article><h1>Title</h1><p>The text of the article</p></article><div class=sidebar>Seen elsewhere</div><div class='sidebar-left'>More</div>"
+    wrappers = ("<body class='has-sidebar'>{}</body>", "<body class=sidebar><main id=menu>{}</main></body>", "<body><div class='layout no-sidebar'>{}</div></body>", "<body><div class='sidebar-right'>{}</div></body>")
+    assert read_alone(spark, *(wrapper.format(inner) for wrapper in wrappers)) == ["Title The text of the article"] * 4
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, source, "w " * (i % 7 + 1)) for i, source in enumerate(["a"] * 200 + ["b"] * 200 + [None] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
