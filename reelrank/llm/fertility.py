@@ -3,7 +3,8 @@
 A public vocabulary breaks ordinary prose of a language into tokens of a typical length.
 Text that it breaks into much shorter tokens, mostly into single bytes, or into few distinct
 tokens is shouting, symbols, tables or garbage.  What is typical is measured over all
-documents of each language, so no band is tuned to one corpus.
+documents of each language, so no band is tuned to one corpus.  Only letters count as
+characters of a token: symbols cost tokens, so words strewn with them come out short.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ MEASURES = (
 )
 
 
+def _letters(word: str) -> int:
+    return len(word) if word.isalpha() else sum(map(str.isalpha, word))
+
+
 def _repeated(codes: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
     """Per text, the words inside runs of three words that occur in it twice or more."""
     if len(codes) < 3:
@@ -93,8 +98,10 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
                 ids = np.full(len(distinct), b"", object)
                 ids[plain] = encoder(distinct[plain].tolist())
                 tokens, fallback, entropy = _token_measures(ids.tolist(), codes, text_of, len(data), is_byte)
-                chars = np.fromiter((len(w.decode()) for w in distinct), np.int64, len(distinct))
-                plain_chars = np.bincount(text_of, weights=(chars * plain)[codes], minlength=len(data))
+                distinct = [w.decode() for w in distinct]
+                chars = np.fromiter(map(len, distinct), np.int64, len(distinct))
+                letters = np.fromiter(map(_letters, distinct), np.int64, len(distinct))
+                plain_letters = np.bincount(text_of, weights=(letters * plain)[codes], minlength=len(data))
                 parts.append(
                     pd.DataFrame(
                         {
@@ -103,7 +110,7 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
                             "n_symbols": [len(x) - len(x.translate(None, SYMBOLS)) for x in data],
                             "n_dup_lines": [len(x) - len(set(x)) for x in lines],
                             "n_repeat_words": _repeated(codes, text_of, len(data)),
-                            "chars_per_token": plain_chars / np.maximum(tokens, 1),
+                            "chars_per_token": plain_letters / np.maximum(tokens, 1),
                             "fallback_share": fallback / np.maximum(tokens, 1),
                             "token_entropy": entropy,
                         }

@@ -119,6 +119,15 @@ def test_quality_counts_and_verdict(docs):
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (12, 12, 2, 1, 12)
 
 
+def test_quality_rejects_symbols_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    judged = fertility.document_quality(spark, folder, vocabulary("piece_bpe_32k.model")).where("not base_failed")
+    rows = judged.join(spark.read.parquet(os.path.join(folder, "labels.parquet")), "doc_id").groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    shares = {(r.lang, r.quality): r.kept for r in rows.collect()}
+    assert len(shares) == 8
+    assert all(share >= 0.99 if quality else share <= 0.1 for (_, quality), share in shares.items())
+
+
 def test_chat_segments_and_order(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|im_end|>ok"), (2, 0, "assistant", None), (2, 0, None, "x")]  # made up for the test
     formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
