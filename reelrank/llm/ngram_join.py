@@ -7,6 +7,10 @@
    once, all sets below a node sharing the overlap up to it, and a subtree is left as soon
    as its remaining length cannot reach the similarity.
 
+A large cluster is cut into blocks, so that no task holds more than a fixed number of sets.
+Each block first meets itself and a few sets of the whole cluster, which connects most near
+copies; after that only sets that are not connected yet have to meet.
+
 Equal sets are represented by one document, so exact copies never meet in a join.
 """
 
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
@@ -29,7 +33,7 @@ from reelrank.sources.tables import read_table
 WORD_SLOTS = 1 << 17
 GRAM_SLOTS = 1 << 16
 GROUP_SETS = 600
-MAX_BLOCKS = 32
+GUESTS = 16  # sets of a large group that every block of it meets
 TREE_RUN = 16
 
 
@@ -218,20 +222,54 @@ def _links(docs: DataFrame, clusters: DataFrame, sets: DataFrame, n: int, percen
     band = F.floor(F.log("n_grams") / width)
     sized = materialize(sized.select("*", F.explode(F.array(band, band + 1)).alias("band")))
     groups = sized.groupBy("component", "band").agg(F.count("*").alias("n")).where("n > 1")
-    # A large group is cut into blocks, and every two blocks meet in a task of their own.
-    blocks = F.ceil(F.col("n") / F.greatest(F.lit(GROUP_SETS), F.col("n") / MAX_BLOCKS))
-    groups = materialize(groups.select("component", "band", blocks.alias("blocks")))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block")))
-    dealt = sized.join(groups, ["component", "band"]).withColumn("block", block).withColumn("other", F.explode(others))
-    dealt = dealt.select("component", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "n_grams", "grams")
+    groups = materialize(groups.withColumn("blocks", F.ceil(F.col("n") / GROUP_SETS)))
 
     def linked(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["doc_id"].to_numpy()
         pairs = tree_links(group["n_grams"].to_numpy(), [np.frombuffer(x, np.uint64) for x in group["grams"]], percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("component", "band", "low", "high").applyInPandas(linked, "a long, b long")
+    guest = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < GUESTS
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    dealt = sized.join(groups, ["component", "band"]).withColumn("block", F.explode(F.when(guest, _numbers(F.lit(0), F.col("blocks"))).otherwise(own)))
+    dealt = dealt.select("component", "band", "block", "doc_id", "n_grams", "grams")
+    links = materialize(dealt.groupBy("component", "band", "block").applyInPandas(linked, "a long, b long"))
+    large = groups.where("blocks > 1").select("component", "band")
+    if large.isEmpty():
+        return links
+    places = small(_apart(sized.join(large, ["component", "band"]).select("component", "band", "doc_id"), links))
+    pairs = sized.join(places, ["doc_id", "band"]).withColumn("other", F.explode("others"))
+    pairs = pairs.select("component", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "n_grams", "grams")
+    return links.unionByName(pairs.groupBy("component", "band", "low", "high").applyInPandas(linked, "a long, b long"))
+
+
+def _numbers(first: Column, count: Column) -> Column:
+    """``count`` whole numbers from ``first`` on."""
+    return F.sequence(first.cast("long"), first + count - 1)
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``block`` of each of ``members`` (``component``, ``band``, ``doc_id``), and the ``others`` it has to meet.
+
+    Sets that ``links`` connect share blocks of their own if they fill one, and these do not
+    meet each other.  The rest of a group is mixed.  Groups that are all connected have no rows.
+    """
+    group = ["component", "band"]
+    known = small(connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label")))
+    members = materialize(members.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    labels = members.groupBy(*group, "label").agg(F.count("*").alias("n"))
+    # Labels are ids, so the mixed part needs a flag of its own.
+    labels = materialize(labels.withColumn("mixed", F.col("n") < GROUP_SETS).withColumn("part", F.when(~F.col("mixed"), F.col("label")).otherwise(0)))
+    parts = labels.groupBy(*group, "mixed", "part").agg(F.ceil(F.sum("n") / GROUP_SETS).alias("blocks"), F.count("*").alias("n_labels"))
+    whole = Window.partitionBy(*group)
+    before = F.sum("blocks").over(whole.orderBy("mixed", "part")) - F.col("blocks")
+    parts = parts.select("*", before.alias("first"), F.sum("blocks").over(whole).alias("all_blocks"), F.sum("n_labels").over(whole).alias("all_labels"))
+    parts = materialize(parts.where("all_labels > 1"))
+    placed = members.join(labels.drop("n"), [*group, "label"]).join(parts, [*group, "mixed", "part"])
+    placed = placed.withColumn("block", F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    met = F.when(F.col("mixed"), F.array("block")).otherwise(_numbers(F.col("first"), F.col("blocks")))
+    others = F.when(F.col("all_blocks") == 1, F.array("block")).otherwise(F.array_except(_numbers(F.lit(0), F.col("all_blocks")), met))
+    return placed.select("doc_id", "band", "block", others.alias("others"))
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

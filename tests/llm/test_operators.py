@@ -152,6 +152,23 @@ def test_similar_groups_and_empty_texts(docs):
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_large_groups_meet_in_small_tasks(spark, monkeypatch):
+    tree_links = ngram_join.tree_links
+
+    def bounded(sizes, sets, percent):
+        assert len(sets) <= 60
+        return tree_links(sizes, sets, percent)
+
+    monkeypatch.setattr(ngram_join, "GROUP_SETS", 10)
+    monkeypatch.setattr(ngram_join, "tree_links", bounded)
+    common = [f"word{i}" for i in range(120)]
+    copies = [(i, " ".join([*common[: i % 120], f"own{i}", *common[i % 120 + 1 :]])) for i in range(1500)]
+    # Each text of the chain is similar to its neighbours only.
+    chain = [(2000 + i, " ".join(f"link{k}" for k in range(3 * i, 3 * i + 100))) for i in range(150)]
+    found = ngram_join.similar_groups(spark.createDataFrame(copies + chain, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 2000 else 2000 for i, _ in copies + chain}
+
+
 def test_licence_places(docs):
     found = {r.doc_id: r for r in licenses.license_labels(docs).collect()}
     row = found[6]
