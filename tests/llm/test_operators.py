@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelrank.llm import chat, decontamination, fertility, licenses, mixing, ngram_join, page_text, shard_shuffle, token_file, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, size long"
@@ -169,6 +170,13 @@ def test_large_groups_meet_in_small_tasks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 2000 else 2000 for i, _ in copies + chain}
 
 
+def test_near_duplicates_with_reused_and_missing_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(5, texts[0]), (5, texts[1]), (3, texts[0] + " more"), (None, texts[2]), (None, texts[2] + " more")]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[2]), (3, texts[0] + " more"), (5, texts[1])]
+
+
 def test_licence_places(docs):
     found = {r.doc_id: r for r in licenses.license_labels(docs).collect()}
     row = found[6]
