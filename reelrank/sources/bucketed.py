@@ -1,4 +1,9 @@
-"""Tables stored in hash buckets, so that joins and aggregates by their key need no shuffle of them."""
+"""Tables stored in hash buckets, so that joins and aggregates by their key need no shuffle of them.
+
+Do not aggregate a union of such tables by their key: Spark 4.1 takes the union for bucketed as
+well, but reads the buckets of its tables in separate tasks.  Read their folders as plain Parquet
+instead.
+"""
 
 from __future__ import annotations
 
