@@ -53,8 +53,9 @@ def top_of_lists(lists: DataFrame, keys: DataFrame, key: str, n: int) -> DataFra
     return lists.join(keys.select(key), key, "left_semi").filter(F.col("rank") <= n)
 
 
-def unpack_lists(df: DataFrame, key: str, recs: str = "recs") -> DataFrame:
-    """One ordered list per key back to long rows ``(key, rank, mid, score)``."""
-    return df.select(key, F.posexplode(recs).alias("pos", "rec")).select(
-        key, (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.mid").alias("mid"), F.col("rec.score").alias("score")
+def unpack_lists(df: DataFrame, key: str, recs: str = "recs", n: int | None = None, item: str = "mid") -> DataFrame:
+    """One ordered list per key back to long rows ``(key, rank, item, score)``: the first ``n``, or all."""
+    entries = F.col(recs) if n is None else F.slice(recs, 1, n)
+    return df.select(key, F.posexplode(entries).alias("pos", "rec")).select(
+        key, (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.mid").alias(item), F.col("rec.score").alias("score")
     )

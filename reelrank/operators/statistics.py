@@ -33,6 +33,18 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg_score"), F.count(F.lit(1)).alias("rating_count"))
 
 
+def film_months(ratings: DataFrame) -> DataFrame:
+    """Rating rows and the sum of their scores per UTC month and film: all statistics of films follow from these."""
+    month = year_month(F.col("ts")).alias("yearmonth")
+    return ratings.groupBy(month, "mid").agg(F.count(F.lit(1)).alias("rating_count"), F.sum("score").alias("score_sum"))
+
+
+def averages_of_months(months: DataFrame) -> DataFrame:
+    """As :func:`average_scores`, from the film months."""
+    n, total = F.sum("rating_count"), F.sum("score_sum")
+    return months.groupBy("mid").agg((total / n).alias("avg_score"), n.alias("rating_count"))
+
+
 def distinct_ids(ratings: DataFrame, column: str) -> DataFrame:
     """The distinct users (``"uid"``) or films (``"mid"``) that occur in the ratings."""
     return ratings.select(column).distinct()
@@ -68,8 +80,13 @@ def genre_membership(films: DataFrame, genres: DataFrame, match: str = "contains
 
 def genre_top_items(films: DataFrame, ratings: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rated films with the highest mean score in each genre (substring match)."""
+    return best_of_genres(films, average_scores(ratings), genres, k)
+
+
+def best_of_genres(films: DataFrame, averages: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
+    """As :func:`genre_top_items`, from mean scores that are known already."""
     members = genre_membership(films, genres)
-    scored = members.join(average_scores(ratings).select("mid", "avg_score"), "mid")
+    scored = members.join(averages.select("mid", "avg_score"), "mid")
     ranked = rank_within(scored, ["genre"], [round6(F.col("avg_score")).desc(), F.col("mid").asc()], k)
     return ranked.select("genre", "rank", "mid", "avg_score")
 

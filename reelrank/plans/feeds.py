@@ -2,41 +2,35 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import unpack_lists
-from reelrank.operators import factorization as fz
 from reelrank.operators import feeds
 from reelrank.operators import search as search_ops
 from reelrank.operators import statistics as stats
-from reelrank.operators.catalog import tag_sets
 from reelrank.operators.content import content_similarity
 from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.plans import statistics as stat_plans
 from reelrank.plans._io import load
-from reelrank.plans.offline import ITERATIONS, RANK, REG, USER_LIST_SIZE
+from reelrank.plans.offline import stored_lists
 from reelrank.plans.rating_log import rating_events
+from reelrank.plans.search import built_index
 from reelrank.session import materialize
+from reelrank.sources.published import Publication, Version
 
 HYBRID_LIST_SIZE = 20
 
 
-def _genres(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "genre_list.parquet"))
-
-
-def _cold_start(spark: SparkSession, folder: str) -> DataFrame:
-    films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
-    top = stats.genre_top_items(films, ratings, _genres(spark, folder))
-    return feeds.with_cold_start(load(spark, folder, "members"), ratings, top)
-
+def with_cold_start(spark: SparkSession, folder: str, version: Version | None = None) -> DataFrame:
+    """Genre fallback lists of members without ratings.
 
-def with_cold_start(spark: SparkSession, folder: str) -> DataFrame:
-    """Genre fallback lists of members without ratings."""
-    return _cold_start(spark, folder)
+    Reads the top lists of ``version``, one of the nightly batch, or those the statistics job stored.
+    """
+    top = version or Publication(spark, folder, "statistics", ["film_ratings", "films", "genre_list"]).current()
+    ratings = version.read("ratings") if version else load(spark, folder, "film_ratings")
+    best = top.read("genre_top_items") if top else stat_plans.genre_top_items(spark, folder)
+    return feeds.with_cold_start(load(spark, folder, "members"), ratings, best)
 
 
 def home_page_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +44,14 @@ def home_page_lists(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.public_lists(lists, films, stats.average_scores(ratings))
 
 
-def wish_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member's factorisation list, else the genre fallback, with details."""
-    films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
-    model = fz.train_als(ratings, RANK, ITERATIONS, REG)
-    cf = fz.user_recommendations(model, USER_LIST_SIZE)
-    return feeds.personal_feed(load(spark, folder, "members"), cf, _cold_start(spark, folder), "cf", films, stats.average_scores(ratings))
+def wish_feed(spark: SparkSession, folder: str, version: Version | None = None) -> DataFrame:
+    """Every member's stored factorisation list, else the genre fallback, with details.
+
+    The lists are those of ``version``, one of the nightly batch, or of the offline job.
+    """
+    lists = unpack_lists((version or stored_lists(spark, folder)).read("user_recs"), "uid")
+    means = version.read("average_scores") if version else stats.average_scores(load(spark, folder, "film_ratings"))
+    return feeds.personal_feed(load(spark, folder, "members"), lists, with_cold_start(spark, folder, version), "cf", load(spark, folder, "films"), means)
 
 
 def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,12 +66,10 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     events = materialize(rating_events(spark, folder))
     genre_edges = materialize(content_similarity(films))
     seeds = feeds.latest_seeds(ratings, events)
-    model = fz.train_als(ratings, RANK, ITERATIONS, REG)
-    item_edges = fz.item_similarity(model)
-    docs = search_ops.search_documents(films, tag_sets(load(spark, folder, "film_tags")))
+    item_edges = unpack_lists(stored_lists(spark, folder).read("item_recs"), "mid", n=HYBRID_LIST_SIZE, item="other_mid")
     n_docs = films.select("mid").distinct().count()
     seed_films = seeds.select(F.col("seed_mid").alias("mid")).distinct().join(films.select("mid"), "mid", "left_semi")
-    text = search_ops.more_like_this(search_ops.build_postings(docs), seed_films, n_docs, n=HYBRID_LIST_SIZE)
+    text = search_ops.more_like_this(built_index(spark, folder), seed_films, n_docs, n=HYBRID_LIST_SIZE)
     live = unpack_lists(user_stream_lists(events, ratings, genre_edges), "uid")
     return feeds.hybrid_recommendations(seeds, item_edges, text, live.select("uid", "mid", "score"), HYBRID_LIST_SIZE)
 
@@ -84,7 +78,7 @@ def guess_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's blended list, else the genre fallback, with details."""
     films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
     blended = hybrid_recommendations(spark, folder)
-    return feeds.personal_feed(load(spark, folder, "members"), blended, _cold_start(spark, folder), "hybrid", films, stats.average_scores(ratings))
+    return feeds.personal_feed(load(spark, folder, "members"), blended, with_cold_start(spark, folder), "hybrid", films, stats.average_scores(ratings))
 
 
 # Reference SQL (DuckDB).

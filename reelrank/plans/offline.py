@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.ranking import pack_by_score, pack_lists
+from reelrank.functions.ranking import pack_by_score, pack_lists, unpack_lists
 from reelrank.operators import factorization as fz
 from reelrank.plans._io import load
-from reelrank.session import new_run_dir
-from reelrank.sources.tables import write_table
+from reelrank.sources.published import Publication, Version
 
 # Settings of the offline job: rank, iterations, regularisation.
 RANK, ITERATIONS, REG = 50, 5, 0.01
@@ -32,19 +29,36 @@ def item_factors(spark: SparkSession, folder: str) -> DataFrame:
     return fz.item_factors(_fit(spark, folder)[1])
 
 
+def publish_lists(version: Version, ratings: DataFrame) -> None:
+    """Fit ``ratings`` and write each user's top films and each film's similar films to ``version``."""
+    model = fz.train_als(ratings, RANK, ITERATIONS, REG)
+    version.write("user_recs", pack_lists(fz.user_recommendations(model, USER_LIST_SIZE), "uid"), ["uid"])
+    version.write("item_recs", pack_by_score(fz.item_similarity(model, ranked=False), "mid", item="other_mid"), ["mid"])
+
+
+def _run(store: Publication, ratings: DataFrame) -> Version:
+    with store.new_version() as version:
+        publish_lists(version, ratings)
+    return version
+
+
+def _store(spark: SparkSession, folder: str) -> Publication:
+    return Publication(spark, folder, "offline", ["film_ratings"])
+
+
+def stored_lists(spark: SparkSession, folder: str) -> Version:
+    """The lists that the offline job published for the ratings as they are; it runs first if there are none."""
+    store = _store(spark, folder)
+    return store.current() or _run(store, load(spark, folder, "film_ratings"))
+
+
 def offline_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """The offline job: fit, then write each user's top 20 and each film's similarity list.
+    """The offline job: fit, then publish each user's top 20 and each film's similarity list.
 
     Returns the stored user lists as long rows ``(uid, rank, mid, score)``.
     """
-    _, model = _fit(spark, folder)
-    out = new_run_dir(spark, "offline")
-    write_table(fz.user_recommendations(model, USER_LIST_SIZE), os.path.join(out, "user_recs_long"), cluster_by=["uid", "rank"])
-    user_long = spark.read.parquet(os.path.join(out, "user_recs_long"))
-    write_table(pack_lists(user_long, "uid"), os.path.join(out, "user_recs"), cluster_by=["uid"])
-    edges = fz.item_similarity(model, ranked=False)
-    write_table(pack_by_score(edges, "mid", item="other_mid"), os.path.join(out, "item_recs"), cluster_by=["mid"])
-    return user_long.select("uid", "rank", "mid", "score")
+    version = _run(_store(spark, folder), load(spark, folder, "film_ratings"))
+    return unpack_lists(version.read("user_recs"), "uid")
 
 
 def user_recommendations_unseen(spark: SparkSession, folder: str) -> DataFrame:

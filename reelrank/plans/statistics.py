@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ranking import pack_lists
 from reelrank.operators import statistics as stats
 from reelrank.plans._io import load
-from reelrank.session import new_run_dir
-from reelrank.sources.tables import write_table
+from reelrank.sources.published import Publication, Version
 
 
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,36 +68,31 @@ def genre_top_lists(spark: SparkSession, folder: str) -> DataFrame:
     return pack_lists(top, "genre")
 
 
+def publish_statistics(version: Version, films: DataFrame, ratings: DataFrame, genres: DataFrame) -> None:
+    """Write all film statistics of ``ratings``, which are read once, to ``version``."""
+    months = version.write("film_months", stats.film_months(ratings), ["mid", "yearmonth"])
+    version.write("monthly_rating_counts", months.drop("score_sum"), ["mid", "yearmonth"])
+    averages = version.write("average_scores", stats.averages_of_months(months), ["mid"])
+    version.write("rating_counts", averages.select("mid", "rating_count"), ["mid"])
+    top = version.write("genre_top_items", stats.best_of_genres(films, averages, genres), ["genre"])
+    version.write("genre_top_lists", pack_lists(top.withColumnRenamed("avg_score", "score"), "genre"), ["genre"])
+
+
+def table_sizes(version: Version, names: Sequence[str]) -> DataFrame:
+    """``table_name`` and ``row_count`` of published tables."""
+    counts = [version.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def compute_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics job: writes rating counts, monthly counts, means and genre top lists.
+    """The statistics job: publishes rating counts, monthly counts, means and genre top lists in one version.
 
-    Each table is written to a fresh run folder (a rerun writes the same content again),
-    then read back.  Returns one
-    row per stored table with its row count.
+    Returns one row per table with its row count.
     """
-    out = new_run_dir(spark, "statistics")
-    ratings = load(spark, folder, "film_ratings").select("uid", "mid", "score", "ts")
-    films = load(spark, folder, "films")
     genres = spark.read.parquet(os.path.join(folder, "genre_list.parquet"))
-    top = stats.genre_top_items(films, ratings, genres)
-    tables = {
-        "rating_counts": (stats.rating_counts(ratings), ["mid"]),
-        "monthly_rating_counts": (stats.monthly_rating_counts(ratings), ["yearmonth", "mid"]),
-        "average_scores": (stats.average_scores(ratings), ["mid"]),
-        "genre_top_items": (top, ["genre", "rank"]),
-    }
-    for name, (df, keys) in tables.items():
-        write_table(df, os.path.join(out, name), cluster_by=keys)
-    packed = pack_lists(top.withColumnRenamed("avg_score", "score"), "genre")
-    write_table(packed, os.path.join(out, "genre_top_lists"), cluster_by=["genre"])
-    counts = [
-        spark.read.parquet(os.path.join(out, name)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in tables
-    ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    with Publication(spark, folder, "statistics", ["film_ratings", "films", "genre_list"]).new_version() as version:
+        publish_statistics(version, load(spark, folder, "films"), load(spark, folder, "film_ratings"), genres)
+    return table_sizes(version, ["rating_counts", "monthly_rating_counts", "average_scores", "genre_top_items"])
 
 
 # Reference SQL (DuckDB) for the results above, over the stored tables as views.
