@@ -68,12 +68,18 @@ def genre_top_lists(spark: SparkSession, folder: str) -> DataFrame:
     return pack_lists(top, "genre")
 
 
-def publish_statistics(version: Version, films: DataFrame, ratings: DataFrame, genres: DataFrame) -> None:
-    """Write all film statistics of ``ratings``, which are read once, to ``version``."""
-    months = version.write("film_months", stats.film_months(ratings), ["mid", "yearmonth"])
+def publish_months(version: Version, months: DataFrame) -> DataFrame:
+    """Write the film ``months`` and the counts and means that follow from them to ``version``; returns the means."""
+    months = version.write("film_months", months, ["mid", "yearmonth"])
     version.write("monthly_rating_counts", months.drop("score_sum"), ["mid", "yearmonth"])
     averages = version.write("average_scores", stats.averages_of_months(months), ["mid"])
     version.write("rating_counts", averages.select("mid", "rating_count"), ["mid"])
+    return averages
+
+
+def publish_statistics(version: Version, films: DataFrame, ratings: DataFrame, genres: DataFrame) -> None:
+    """Write all film statistics of ``ratings``, which are read once, to ``version``."""
+    averages = publish_months(version, stats.film_months(ratings))
     top = version.write("genre_top_items", stats.best_of_genres(films, averages, genres), ["genre"])
     version.write("genre_top_lists", pack_lists(top.withColumnRenamed("avg_score", "score"), "genre"), ["genre"])
 

@@ -13,6 +13,7 @@ from reelrank.plans import content as content_plans
 from reelrank.plans import rating_log as log_plans
 from reelrank.plans._io import load
 from reelrank.session import materialize, new_run_dir
+from reelrank.sources.published import stream_folder
 from reelrank.sources.tables import table_path, write_table
 from reelrank.streaming import rating_stream
 
@@ -44,21 +45,21 @@ def stream_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rating_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the log-ingestion stream over the whole log and returns the stored events."""
-    out = new_run_dir(spark, "ingest_rating_log")
+    """Runs the log-ingestion stream over what is new in the log and returns all stored events."""
+    out = stream_folder(spark, folder, "ingest_rating_log", "rating_log", [])
     query = rating_stream.ingest_rating_log(rating_stream.read_rating_stream(spark, table_path(folder, "rating_log")), out)
     query.awaitTermination()
     return rating_stream.read_events(spark, out)
 
 
 def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the live-list stream over the whole log and returns the current lists.
+    """Runs the live-list stream over what is new in the log and returns the current lists.
 
-    The similarity edges are computed once for the run and stored beside the stream's
-    state, so every micro-batch reads the same snapshot.
+    The similarity edges are computed once for the run and stored apart, so every
+    micro-batch reads the same snapshot.
     """
-    out = new_run_dir(spark, "stream_recommendations")
-    edges_path = os.path.join(out, "edges")
+    out = stream_folder(spark, folder, "stream_recommendations", "rating_log", ["film_ratings", "films"])
+    edges_path = os.path.join(new_run_dir(spark, "stream_recommendations"), "edges")
     write_table(content_similarity(load(spark, folder, "films")), edges_path, cluster_by=["mid"])
     lines = rating_stream.read_rating_stream(spark, table_path(folder, "rating_log"))
     query = rating_stream.stream_recommendations(lines, load(spark, folder, "film_ratings"), edges_path, out)

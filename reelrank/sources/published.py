@@ -43,6 +43,33 @@ class Version:
         return read_bucketed(self.spark, os.path.join(self.folder, name), schema, table["keys"], table["buckets"])
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, which may be one that only Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _written(spark: SparkSession, table: str) -> str:
+    """Changes whenever the table at this path is written anew."""
+    path, files = _hadoop_path(spark, table)
+    return f"{files.getFileStatus(path).getModificationTime()}-{files.getContentSummary(path).getLength()}"
+
+
+def _root(spark: SparkSession, folder: str) -> str:
+    return os.path.join(checkpoint_root(spark), "reelrank", "published", hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
+def stream_folder(spark: SparkSession, folder: str, job: str, source: str, inputs: Sequence[str]) -> str:
+    """Where a streaming ``job`` over table ``source`` in ``folder`` keeps its state, the same on every call.
+
+    Once one of ``inputs`` is loaded anew, the job starts afresh; also when ``source`` is a single
+    file and is replaced, as a stream takes a file for read by its name.
+    """
+    path, files = _hadoop_path(spark, table_path(folder, source))
+    states = [_written(spark, table_path(folder, name)) for name in [*inputs, *([source] if files.getFileStatus(path).isFile() else [])]]
+    return os.path.join(_root(spark, folder), job, hashlib.sha256(" ".join(states).encode()).hexdigest()[:16])
+
+
 class Publication:
     """The versions that ``job`` publishes for the service whose loaded tables are in ``folder``.
 
@@ -52,26 +79,16 @@ class Publication:
 
     def __init__(self, spark: SparkSession, folder: str, job: str, inputs: Sequence[str]):
         self.spark = spark
-        self.root = os.path.join(checkpoint_root(spark), "reelrank", "published", hashlib.sha256(folder.encode()).hexdigest()[:16], job)
+        self.root = os.path.join(_root(spark, folder), job)
         self.pointer = os.path.join(self.root, "current")
         self.input_paths = [table_path(folder, name) for name in inputs]
 
-    def _path(self, path: str):
-        """The path and its file system, which may be one that only Spark reads."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def _input_state(self) -> str:
-        """Changes whenever a loaded table is written anew."""
-        states = []
-        for name in self.input_paths:
-            path, files = self._path(name)
-            states.append(f"{files.getFileStatus(path).getModificationTime()}-{files.getContentSummary(path).getLength()}")
-        return " ".join(states)
+        return " ".join(_written(self.spark, path) for path in self.input_paths)
 
     def current(self) -> Version | None:
         """The version to read, if there is one that follows from the loaded tables as they are now."""
-        path, files = self._path(self.pointer)
+        path, files = _hadoop_path(self.spark, self.pointer)
         if not files.exists(path):
             return None
         version = json.loads(self.spark.read.text(self.pointer, wholetext=True).first()[0])
@@ -82,11 +99,11 @@ class Publication:
         """A version to write tables to, which becomes the current one if the block ends without an error."""
         version = Version(self.spark, os.path.join(self.root, uuid.uuid4().hex), self._input_state(), {})
         yield version
-        path, files = self._path(f"{version.folder}.json")
+        path, files = _hadoop_path(self.spark, f"{version.folder}.json")
         out = files.create(path)
         out.write(bytearray(json.dumps({"folder": version.folder, "inputs": version.inputs, "tables": version.tables}).encode()))
         out.close()
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         replace = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
         replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
-        hadoop.FileContext.getFileContext(path.toUri(), self.spark._jsc.hadoopConfiguration()).rename(path, self._path(self.pointer)[0], replace)
+        hadoop.FileContext.getFileContext(path.toUri(), self.spark._jsc.hadoopConfiguration()).rename(path, _hadoop_path(self.spark, self.pointer)[0], replace)

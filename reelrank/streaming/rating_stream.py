@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.schemas import RATING_LOG, RECS
@@ -22,22 +23,27 @@ from reelrank.sources.rating_log import extract_rating_events, parse_rating_even
 EVENT_BUCKETS = 64
 
 
+def read_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", options: dict | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files: a folder, or a single file."""
+    reader = spark.readStream.format(fmt).options(**(options or {})).schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A file source watches a folder: a single file is read as its folder, filtered to its name.
+    status = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if status.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(status).isFile():
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
+
+
 def read_rating_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The service log as a stream of ``(log_offset, value)`` lines.
 
     A file source by default; a message-bus format (such as ``kafka``) can be passed with
     its ``options``, after which ``log_offset`` and ``value`` must be projected by the caller.
     """
-    reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt in ("parquet", "json", "csv", "orc"):
-        reader = reader.schema(RATING_LOG)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if fmt in ("parquet", "json", "csv", "orc") and os.path.isfile(path):
-        # A file source watches a folder: a single stored file is read as its folder,
-        # filtered to that file's name.
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
-    return reader.load(path)
+        return read_stream(spark, path, RATING_LOG, fmt, options, files_per_trigger)
+    return spark.readStream.format(fmt).options(**(options or {})).load(path)
 
 
 def _write_events(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
@@ -76,6 +82,7 @@ def _committed_batches(spark: SparkSession, out: str) -> list[int]:
     return [int(r.batch_id) for r in spark.read.parquet(path).select("batch_id").distinct().collect()]
 
 
+REJECTS = "log_offset long, payload string, reason string"
 _EVENT_COLUMNS = "seq long, uid long, mid long, score double, ts long"
 
 
@@ -145,6 +152,15 @@ def read_events(spark: SparkSession, out: str) -> DataFrame:
     return _stored_events(spark, out).select("seq", "uid", "mid", "score", "ts").dropDuplicates(["seq"])
 
 
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected payloads of committed batches, each line once however often it was delivered."""
+    path = os.path.join(out, "quarantine")
+    folders = [os.path.join(path, f"batch_id={b}") for b in _committed_batches(spark, out)]
+    if not folders:
+        return spark.createDataFrame([], REJECTS)
+    return spark.read.schema(REJECTS).parquet(*folders).dropDuplicates(["log_offset"])
+
+
 def ingest_rating_log(lines: DataFrame, out: str, available_now: bool = True, interval: str = "2 seconds") -> StreamingQuery:
     """Parse the log stream into an events table under ``out`` with a quarantine of bad payloads."""
 

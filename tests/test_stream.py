@@ -2,12 +2,15 @@
 the batch result for several micro-batch splits, replays and restarts."""
 
 import os
+import shutil
 
 import pandas as pd
 import pytest
 
 from reelrank.operators import stream_scoring as ss
 from reelrank.plans import stream
+from reelrank.plans.rating_log import rating_event_rejects, rating_events
+from reelrank.sources.published import stream_folder
 from reelrank.streaming import rating_stream
 from tests.oracle import assert_same, spark_rows
 
@@ -80,8 +83,6 @@ def test_ingest_survives_restart(spark, tmp_path):
     os.link(os.path.join(logdir, last), os.path.join(partial, last))
     rating_stream.ingest_rating_log(rating_stream.read_rating_stream(spark, partial, files_per_trigger=1), out).awaitTermination()
     got = spark_rows(rating_stream.read_events(spark, out))
-    from reelrank.plans.rating_log import rating_events
-
     assert got == spark_rows(rating_events(spark, folder))
 
 
@@ -114,6 +115,25 @@ def test_compaction_keeps_results(spark, tmp_path):
         os.link(os.path.join(logdir, f), os.path.join(partial, f))
     run()
     assert spark_rows(rating_stream.latest_lists(spark, out)) == spark_rows(stream.stream_lists_batch(spark, folder))
-    from reelrank.plans.rating_log import rating_events
-
     assert spark_rows(rating_stream.read_events(spark, out)) == spark_rows(rating_events(spark, folder))
+
+
+def test_registered_streams_resume_and_quarantine_once(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "odd"), folder, ignore=shutil.ignore_patterns("rating_log.parquet"))
+    parts = _split_log(os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path / "log"), 2)
+    arriving = os.path.join(folder, "rating_log.parquet")
+    os.makedirs(arriving)
+    first, second = sorted(os.listdir(parts))
+    shutil.copy(os.path.join(parts, first), arriving)
+    stream.ingest_rating_log(spark, folder)
+    out = stream_folder(spark, folder, "ingest_rating_log", "rating_log", [])
+    # The first part is delivered once more, under another name.
+    shutil.copy(os.path.join(parts, first), os.path.join(arriving, "again.parquet"))
+    shutil.copy(os.path.join(parts, second), arriving)
+    whole = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert spark_rows(stream.ingest_rating_log(spark, folder)) == spark_rows(rating_events(spark, whole))
+    assert spark_rows(rating_stream.read_rejects(spark, out)) == spark_rows(rating_event_rejects(spark, whole).select("log_offset", "payload", "reason"))
+    written = sorted(os.listdir(os.path.join(out, "events")))
+    stream.ingest_rating_log(spark, folder)
+    assert sorted(os.listdir(os.path.join(out, "events"))) == written
