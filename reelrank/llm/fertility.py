@@ -4,7 +4,9 @@ A public vocabulary breaks ordinary prose of a language into tokens of a typical
 Text that it breaks into much shorter tokens, mostly into single bytes, or into few distinct
 tokens is shouting, symbols, tables or garbage.  What is typical is measured over all
 documents of each language, so no band is tuned to one corpus.  Only letters count as
-characters of a token: symbols cost tokens, so words strewn with them come out short.
+characters of a token: symbols cost tokens, so words strewn with them come out short.  Words with
+digits (numbers, keys, hashes) say nothing about the language, so they have a measure of their own:
+the share of all tokens that they take.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ MAX_REPEATED_PERCENT = 50
 # than this many times the width of that half.
 FENCE = 3
 MORE_FALLBACK = 0.05  # single-byte tokens allowed beyond that, since most texts have none
+MORE_DIGITS = 0.5  # likewise for tokens of words with digits
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "chars_per_token double, fallback_share double, token_entropy double"
+    "chars_per_token double, fallback_share double, token_entropy double, digit_share double"
 )
 
 
@@ -93,10 +96,12 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
                 flat, text_of = flat_words([x.split() for x in data])
                 codes, distinct = pd.factorize(flat)
                 lines = [[line for line in x.split(b"\n") if line.strip()] for x in data]
-                # Numbers, keys and other words with digits say nothing about the language.
                 plain = np.fromiter((len(w) == len(w.translate(None, DIGITS)) for w in distinct), bool, len(distinct))
-                ids = np.full(len(distinct), b"", object)
-                ids[plain] = encoder(distinct[plain].tolist())
+                ids = np.empty(len(distinct), object)
+                ids[:] = encoder(distinct.tolist())
+                digit_tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // 4 * ~plain
+                in_digits = np.bincount(text_of, weights=digit_tokens[codes], minlength=len(data))
+                ids[~plain] = b""
                 tokens, fallback, entropy = _token_measures(ids.tolist(), codes, text_of, len(data), is_byte)
                 distinct = [w.decode() for w in distinct]
                 chars = np.fromiter(map(len, distinct), np.int64, len(distinct))
@@ -113,6 +118,7 @@ def measures(spark: SparkSession, text: Column, model_path: str) -> Column:
                             "chars_per_token": plain_letters / np.maximum(tokens, 1),
                             "fallback_share": fallback / np.maximum(tokens, 1),
                             "token_entropy": entropy,
+                            "digit_share": in_digits / np.maximum(tokens + in_digits, 1),
                         }
                     )
                 )
@@ -131,12 +137,13 @@ def base_failed(m: Column) -> Column:
 def language_bands(measured: DataFrame) -> DataFrame:
     """Per ``lang``, what the measures ``m`` of all documents that pass the base rules span, outliers apart."""
     quarters = lambda name: F.percentile_approx(F.col("m")[name], [0.25, 0.75], 1000).alias(name)
-    names = ("chars_per_token", "fallback_share", "token_entropy")
+    names = ("chars_per_token", "fallback_share", "token_entropy", "digit_share")
     found = measured.where(~base_failed(F.col("m"))).groupBy(F.col("lang").alias("band_lang")).agg(*map(quarters, names))
     width = lambda name: FENCE * (F.col(name)[1] - F.col(name)[0])
     low = [(F.col(name)[0] - width(name)).alias(f"least_{name}") for name in ("chars_per_token", "token_entropy")]
-    most = (F.col("fallback_share")[1] + width("fallback_share") + MORE_FALLBACK).alias("most_fallback_share")
-    return materialize(found.select("band_lang", *low, most))
+    more = {"fallback_share": MORE_FALLBACK, "digit_share": MORE_DIGITS}
+    most = [(F.col(name)[1] + width(name) + extra).alias(f"most_{name}") for name, extra in more.items()]
+    return materialize(found.select("band_lang", *low, *most))
 
 
 def with_verdict(measured: DataFrame, bands: DataFrame, into: str) -> DataFrame:
@@ -146,6 +153,7 @@ def with_verdict(measured: DataFrame, bands: DataFrame, into: str) -> DataFrame:
         (m["chars_per_token"] >= F.col("least_chars_per_token"))
         & (m["token_entropy"] >= F.col("least_token_entropy"))
         & (m["fallback_share"] <= F.col("most_fallback_share"))
+        & (m["digit_share"] <= F.col("most_digit_share"))
     )
     joined = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     return joined.withColumn(into, ~base_failed(m) & F.coalesce(inside, F.lit(True))).drop(*bands.columns)
@@ -154,13 +162,11 @@ def with_verdict(measured: DataFrame, bands: DataFrame, into: str) -> DataFrame:
 def keep_good(docs: DataFrame, model_path: str) -> DataFrame:
     """The rows of ``docs`` (``text``, ``lang`` and any others) that pass, with their columns unchanged.
 
-    Repeated rows are judged one by one and alike; an empty table stays empty.  Texts are
-    measured twice, for the bands and for the verdict, which is cheaper than storing them.
+    Repeated rows are judged one by one and alike; an empty table stays empty.  Measuring takes far
+    longer than writing, so rows are stored with their measures for the second look.
     """
-    spark = docs.sparkSession
-    bands = language_bands(docs.select("lang", measures(spark, F.col("text"), model_path).alias("m")))
-    row = docs.select(F.struct("*").alias("row"), F.col("lang"), measures(spark, F.col("text"), model_path).alias("m"))
-    return with_verdict(row, bands, "kept").where("kept").select("row.*")
+    measured = materialize(docs.select(F.struct("*").alias("row"), "lang", measures(docs.sparkSession, F.col("text"), model_path).alias("m")))
+    return with_verdict(measured, language_bands(measured), "kept").where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -174,5 +180,5 @@ def document_quality(spark: SparkSession, folder: str, model_path: str | None =
     measured = materialize(docs.select("doc_id", "lang", measures(spark, F.col("text"), path).alias("m")))
     m = F.col("m")
     counts = [m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    tokens = [m[name].alias(name) for name in ("chars_per_token", "fallback_share", "token_entropy")]
+    tokens = [m[name].alias(name) for name in ("chars_per_token", "fallback_share", "token_entropy", "digit_share")]
     return with_verdict(measured, language_bands(measured), "kept").select("doc_id", *counts, base_failed(m).alias("base_failed"), "kept", *tokens, "lang")

@@ -64,7 +64,8 @@ def gram_order(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_at_least(size: np.ndarray, percent: int) -> np.ndarray:
-    return np.maximum(1, size * (100 - percent) // 100)
+    """How many n-grams similar sets have to share among those listed: more of them list more, but meet fewer others."""
+    return np.maximum(1, size // max(1, 100 - percent))
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -122,12 +123,14 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return materialize(docs.select("doc_id", "text").mapInPandas(signed, schema))
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the sets that may have a similar one; similar sets share a component."""
-    listed = sets.select("doc_id", "min_shared", F.explode("first_grams").alias("gram")).repartition("gram")
-    twice = listed.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id"), F.min("min_shared")).where("n > 1").select("gram")
+def _clusters(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the ``sets`` that may have a similar one; similar sets share a component."""
+    rows = signed.where("size(first_grams) > 0").select("doc_id", "first_grams").join(small(sets.select("doc_id")), "doc_id", "left_semi")
+    listed = rows.select("doc_id", F.explode("first_grams").alias("gram")).repartition("gram")
+    twice = listed.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id")).where("n > 1").select("gram")
     shared = materialize(listed.join(twice, "gram"))
-    enough = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("min_shared").alias("least")).where("n >= least").select("doc_id")
+    found = shared.groupBy("doc_id").agg(F.count("*").alias("n"))
+    enough = found.join(small(sets.select("doc_id", "min_shared")), "doc_id").where("n >= min_shared").select("doc_id")
     left = shared.join(materialize(enough), "doc_id")
     star = materialize(left.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return connected_components(left.join(star, "gram").select(F.col("doc_id").alias("a"), "b"))
@@ -220,7 +223,7 @@ def _links(docs: DataFrame, clusters: DataFrame, sets: DataFrame, n: int, percen
     width = 1.001 * math.log(100 / percent)
     sized = docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(gathered, "doc_id long, n_grams long, component long, grams binary")
     band = F.floor(F.log("n_grams") / width)
-    sized = materialize(sized.select("*", F.explode(F.array(band, band + 1)).alias("band")))
+    sized = materialize(sized).select("*", F.explode(F.array(band, band + 1)).alias("band"))
     groups = sized.groupBy("component", "band").agg(F.count("*").alias("n")).where("n > 1")
     groups = materialize(groups.withColumn("blocks", F.ceil(F.col("n") / GROUP_SETS)))
 
@@ -284,9 +287,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     signed = signatures(docs, n, percent)
     set_key = ["n_grams", "sig_a", "sig_b"]
     chosen = materialize(signed.where("n_grams > 0").groupBy(*set_key).agg(F.min("doc_id").alias("chosen")))
-    sets = signed.where("size(first_grams) > 0").join(chosen, [*set_key]).where("doc_id = chosen").dropDuplicates(["doc_id"])
-    sets = materialize(sets.select("doc_id", "n_grams", "min_shared", "first_grams"))
-    found = materialize(connected_components(_links(docs, _clusters(sets), sets, n, percent)))
+    sets = signed.drop("first_grams").join(chosen, set_key).where("doc_id = chosen").dropDuplicates(["doc_id"])
+    sets = materialize(sets.select("doc_id", "n_grams", "min_shared"))
+    found = materialize(connected_components(_links(docs, _clusters(signed, sets), sets, n, percent)))
     classes = materialize(chosen.join(found, F.col("chosen") == F.col("node"), "left").select(*set_key, F.coalesce("component", "chosen").alias("component")))
     return signed.drop("first_grams").join(classes, set_key, "left").select("doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -191,3 +191,38 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(r.predicted for r in toxic) >= 0.8 * len(toxic)
     assert sum(r.predicted for r in rows if r.toxic == 0) <= 0.02 * len(rows)
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_texts_full_of_random_keys_are_rejected(spark):
+    # Prose and keys are made up for the test.
+    rng = np.random.default_rng(4)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en' AND size(split(text, ' ')) > 60").select("doc_id", "text", "lang").limit(15).collect()
+    keys = [(-1 - r.doc_id, r.text + " " + " ".join(rng.bytes(6).hex() + "0" for _ in range(3000)), "en") for r in good]
+    judged = fertility.keep_good(docs.select("doc_id", "text", "lang").union(spark.createDataFrame(keys, "doc_id long, text string, lang string")), vocabulary("piece_bpe_32k.model"))
+    kept = {r.doc_id for r in judged.select("doc_id").collect()}
+    assert not {k[0] for k in keys} & kept
+    assert len({r.doc_id for r in good} & kept) >= 14
+
+
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similar_groups_as_by_all_pairs(spark, n, percent):
+    rng = np.random.default_rng(n)
+    texts = []
+    for _ in range(25):  # families of texts that drift apart
+        words = rng.integers(0, 4000, rng.integers(8, 150)).tolist()
+        for _ in range(8):
+            words = [w if rng.random() > 0.02 else int(rng.integers(4000)) for w in words]
+            texts.append(" ".join(f"w{w}" for w in words))
+    split = [t.split() for t in texts]
+    sets = [{tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} for w in split]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(group)
