@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -95,6 +96,27 @@ def test_page_text_reads_inside_named_wrappers(spark):
     assert read_alone(spark, *(wrapper.format(inner) for wrapper in wrappers)) == ["Title The text of the article"] * 4
 
 
+def test_page_text_keeps_articles_about_words_that_name_boxes(spark):
+    article = "<h1>Title</h1><p>The text of the article</p><section id=related-work><p>What others wrote</p></section>"
+    boxes = "<div class=related-posts>Read on</div><div class='social share'>Send it</div><section id=site-notice>Closed today</section>"
+    comment = "<article class=comment><p>Well said</p></article>"
+    search = "<form action=find><p>Find a page</p><label>Words</label><input name=q></form>"
+    pages = [
+        f"<body><article class='post category-social'>{article}</article>{boxes}{comment}</body>",
+        f"<body><form id=page><div><a href=x>Home</a></div><article>{article}</article>{boxes}</form></body>",
+        f"<body>{search}<div>{article}</div>{comment}</body>",
+        f"<body><article class='post sponsored'>{article}</article>{search}</body>",
+    ]
+    assert read_alone(spark, *pages) == ["Title The text of the article What others wrote"] * 4
+
+
+def test_page_text_of_deeply_nested_tags():
+    tracemalloc.start()
+    page = page_text._Page("<div><p>a" * 50_000)
+    assert page.text(None) and tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, source, "w " * (i % 7 + 1)) for i, source in enumerate(["a"] * 200 + ["b"] * 200 + [None] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
