@@ -1,20 +1,22 @@
 """Content similarity from film genres: tokens, TF-IDF weights and sparse cosine edges.
 
 Genre vectors repeat heavily: many films share exactly the same genre list.  Cosine is
-therefore computed once per distinct weight vector (a "signature"), whose number is
-bounded by the genre vocabulary rather than by the catalogue, and the signature pairs
-above the threshold are then expanded to film pairs.
+therefore computed once per distinct weight vector (a group of films), whose number is
+bounded by the genre vocabulary rather than by the catalogue.  Ranked lists open only the
+groups of films that can enter them; film pairs are written out only where all are wanted.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round6
-from reelrank.functions.ranking import pack_by_score, rank_within
+from reelrank.functions.ranking import pack_by_score, pack_lists, rank_within, unpack_lists
 from reelrank.session import materialize
 
 
@@ -56,53 +58,95 @@ def hashed_tfidf(tokens: DataFrame, num_features: int = 50) -> DataFrame:
     )
 
 
-def sparse_cosine(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Ordered pairs of different documents with cosine (rounded to six decimals) above ``threshold``.
+@dataclass(frozen=True)
+class FilmGroups:
+    """Similar films, held as groups of films with equal vectors instead of film by film.
 
-    Documents with an all-zero vector take no part.  Cosine is computed between distinct
-    vectors only, by a join on shared terms, then spread to the documents holding them;
-    documents with identical vectors are linked to each other at their own cosine (1.0).
+    ``films`` ``(mid, gid, place)`` numbers the films of each group by ``mid``.  ``pairs``
+    ``(gid, other_gid, score, closer)`` has both directions and each group with itself;
+    ``closer`` counts the films whose score with ``gid`` is higher.  The first ``n`` films of
+    a ranked list thus lie in pairs with ``closer < n`` and at places up to ``n``.
+    """
+
+    films: DataFrame
+    pairs: DataFrame
+
+    def stored(self) -> FilmGroups:
+        """The same groups, computed once and read from storage from then on."""
+        return FilmGroups(materialize(self.films), materialize(self.pairs))
+
+    def others(self) -> DataFrame:
+        """``films`` under the names of the other side of a pair."""
+        return self.films.select(F.col("gid").alias("other_gid"), F.col("mid").alias("other_mid"), "place")
+
+    def edges(self) -> DataFrame:
+        """All ordered pairs of different films: ``(mid, other_mid, score)``."""
+        both = self.films.select("mid", "gid").join(self.pairs, "gid").join(self.others(), "other_gid")
+        return both.filter(F.col("mid") != F.col("other_mid")).select("mid", "other_mid", "score")
+
+    def nearest(self, wanted: DataFrame) -> DataFrame:
+        """The ``n`` films most similar to each group of ``wanted`` ``(gid, n)``: ``(gid, rank, mid, score)``.
+
+        Films of the group itself stand among them.  Groups too far away to enter the list are not opened.
+        """
+        near = wanted.join(self.pairs, "gid").filter(F.col("closer") < F.col("n"))
+        found = near.join(self.others(), "other_gid").filter(F.col("place") <= F.col("n")).withColumnRenamed("other_mid", "mid")
+        ranked = rank_within(found, ["gid"], [F.col("score").desc(), F.col("mid").asc()])
+        return ranked.filter(F.col("rank") <= F.col("n")).select("gid", "rank", "mid", "score")
+
+
+def film_groups(weights: DataFrame, threshold: float = 0.6) -> FilmGroups:
+    """Groups of equal vectors and their cosines (rounded to six decimals) above ``threshold``.
+
+    Films with an all-zero vector take no part.  Cosines come from a join on shared terms.
     """
     nz = weights.filter(F.col("weight") != 0).select("mid", "term", "weight")
     entries = F.array_sort(F.collect_list(F.struct("term", "weight")))
     sigs = materialize(nz.groupBy("mid").agg(entries.alias("entries")).withColumn("sig", F.to_json("entries")))
-    reps = sigs.groupBy("sig").agg(F.min("mid").alias("sid"), F.first("entries").alias("entries"))
-    members = sigs.join(reps.select("sig", "sid"), "sig").select("mid", "sid")
-    vec = reps.select("sid", F.explode("entries").alias("e")).select("sid", "e.term", "e.weight")
-    norms = reps.select("sid", F.sqrt(F.aggregate("entries", F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"])).alias("norm"))
-
-    a = vec.select(F.col("sid").alias("s1"), "term", F.col("weight").alias("w1"))
-    b = vec.select(F.col("sid").alias("s2"), "term", F.col("weight").alias("w2"))
-    dots = a.join(b, "term").filter(F.col("s1") <= F.col("s2")).groupBy("s1", "s2").agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"))
-    n1 = norms.select(F.col("sid").alias("s1"), F.col("norm").alias("n1"))
-    n2 = norms.select(F.col("sid").alias("s2"), F.col("norm").alias("n2"))
-    sig_pairs = (
-        dots.join(n1, "s1").join(n2, "s2")
-        .select("s1", "s2", round6(F.col("dot") / (F.col("n1") * F.col("n2"))).alias("score"))
+    reps = sigs.groupBy("sig").agg(F.min("mid").alias("gid"), F.first("entries").alias("entries"), F.count("*").alias("size"))
+    films = rank_within(sigs.join(reps.select("sig", "gid"), "sig"), ["gid"], [F.col("mid").asc()], name="place").select("mid", "gid", "place")
+    vec = reps.select("gid", F.explode("entries").alias("e")).select("gid", "e.term", "e.weight")
+    norm = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"]))
+    norms = reps.select("gid", norm.alias("norm"), "size")
+
+    a = vec.select("gid", "term", F.col("weight").alias("w1"))
+    b = vec.select(F.col("gid").alias("other_gid"), "term", F.col("weight").alias("w2"))
+    dots = a.join(b, "term").groupBy("gid", "other_gid").agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"))
+    others = norms.select(F.col("gid").alias("other_gid"), F.col("norm").alias("other_norm"), "size")
+    scored = (
+        dots.join(norms.select("gid", "norm"), "gid").join(others, "other_gid")
+        .select("gid", "other_gid", round6(F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("score"), "size")
         .filter(F.col("score") > threshold)
     )
-    m1 = members.select(F.col("sid").alias("s1"), F.col("mid").alias("m1"))
-    m2 = members.select(F.col("sid").alias("s2"), F.col("mid").alias("m2"))
-    expanded = sig_pairs.join(m1, "s1").join(m2, "s2")
-    forward = expanded.filter(F.col("m1") != F.col("m2")).select(F.col("m1").alias("mid"), F.col("m2").alias("other_mid"), "score")
-    backward = expanded.filter(F.col("s1") != F.col("s2")).select(F.col("m2").alias("mid"), F.col("m1").alias("other_mid"), "score")
-    return forward.unionByName(backward)
+    # Scores have six decimals, so a whole millionth separates different ones.
+    higher = Window.partitionBy("gid").orderBy(F.round(F.col("score") * -1_000_000).cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    return FilmGroups(films, scored.select("gid", "other_gid", "score", F.coalesce(F.sum("size").over(higher), F.lit(0)).alias("closer")))
+
+
+def genre_groups(films: DataFrame, threshold: float = 0.6) -> FilmGroups:
+    """Films grouped and compared by their genre TF-IDF weights."""
+    return film_groups(tfidf(genre_tokens(films)), threshold)
 
 
 def content_similarity(films: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Genre TF-IDF cosine edges between films, above ``threshold``, both directions."""
-    return sparse_cosine(tfidf(genre_tokens(films)), threshold)
+    return genre_groups(films, threshold).edges()
 
 
 def content_similarity_hashed(films: DataFrame, threshold: float = 0.6, num_features: int = 50) -> DataFrame:
     """As :func:`content_similarity`, with genre tokens hashed into ``num_features`` buckets."""
-    return sparse_cosine(hashed_tfidf(genre_tokens(films), num_features), threshold)
+    return film_groups(hashed_tfidf(genre_tokens(films), num_features), threshold).edges()
+
 
+def top_edges(groups: FilmGroups, k: int = 20) -> DataFrame:
+    """The ``k`` most similar other films of each film: ``(mid, rank, other_mid, score)``.
 
-def top_edges(edges: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` best edges of each film: ``(mid, rank, other_mid, score)``."""
-    ranked = rank_within(edges, ["mid"], [F.col("score").desc(), F.col("other_mid").asc()], k)
-    return ranked.select("mid", "rank", "other_mid", "score")
+    Ranked once for each group, with room for the film itself.
+    """
+    wanted = groups.films.select("gid").distinct().withColumn("n", F.lit(k + 1))
+    lists = groups.films.join(pack_lists(groups.nearest(wanted), "gid"), "gid")
+    others = lists.select("mid", F.filter("recs", lambda rec: rec["mid"] != F.col("mid")).alias("recs"))
+    return unpack_lists(others, "mid", n=k, item="other_mid")
 
 
 def edge_lists(edges: DataFrame) -> DataFrame:

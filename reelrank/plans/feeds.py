@@ -9,7 +9,7 @@ from reelrank.functions.ranking import unpack_lists
 from reelrank.operators import feeds
 from reelrank.operators import search as search_ops
 from reelrank.operators import statistics as stats
-from reelrank.operators.content import content_similarity
+from reelrank.operators.content import genre_groups
 from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.plans import statistics as stat_plans
 from reelrank.plans._io import load
@@ -62,15 +62,15 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     the search index, and the stream list from re-ranking on the log.
     """
     films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
-    # Events and genre edges feed several branches below: each is computed and stored once.
+    # Events and groups of similar films feed several branches below: each is computed and stored once.
     events = materialize(rating_events(spark, folder))
-    genre_edges = materialize(content_similarity(films))
+    groups = genre_groups(films).stored()
     seeds = feeds.latest_seeds(ratings, events)
     item_edges = unpack_lists(stored_lists(spark, folder).read("item_recs"), "mid", n=HYBRID_LIST_SIZE, item="other_mid")
     n_docs = films.select("mid").distinct().count()
     seed_films = seeds.select(F.col("seed_mid").alias("mid")).distinct().join(films.select("mid"), "mid", "left_semi")
     text = search_ops.more_like_this(built_index(spark, folder), seed_films, n_docs, n=HYBRID_LIST_SIZE)
-    live = unpack_lists(user_stream_lists(events, ratings, genre_edges), "uid")
+    live = unpack_lists(user_stream_lists(events, ratings, groups), "uid")
     return feeds.hybrid_recommendations(seeds, item_edges, text, live.select("uid", "mid", "score"), HYBRID_LIST_SIZE)
 
 

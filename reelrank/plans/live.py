@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.content import content_similarity
+from reelrank.operators.content import FilmGroups, genre_groups
 from reelrank.operators.members import upsert_ratings
 from reelrank.operators.statistics import film_months
 from reelrank.plans._io import load
@@ -39,12 +39,15 @@ def live_rating_loop(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = _apply_requests(spark, folder)
     ratings = load(spark, folder, "film_ratings")
-    similar = Publication(spark, folder, "similar_films", ["films"])
+    similar = Publication(spark, folder, "film_groups", ["films"])
     stored = similar.current()
     if stored is None:
         with similar.new_version() as stored:
-            stored.write("edges", content_similarity(load(spark, folder, "films")), ["mid"])
-    live_ratings.refresh_lists(spark, ratings, stored.read("edges"), out).awaitTermination()
+            groups = genre_groups(load(spark, folder, "films"))
+            stored.write("films", groups.films, ["mid"])
+            stored.write("pairs", groups.pairs, ["gid"])
+    groups = FilmGroups(stored.read("films"), stored.read("pairs"))
+    live_ratings.refresh_lists(spark, ratings, groups, out).awaitTermination()
     with Publication(spark, folder, "live_ratings", ["film_ratings"]).new_version() as version:
         version.write("ratings", upsert_ratings(ratings, live_ratings.applied_requests(spark, out)), ["uid", "mid"])
     return live_ratings.current_lists(spark, out)

@@ -3,26 +3,24 @@ Structured Streaming jobs (log ingestion and live per-user lists) run to complet
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import stream_scoring as ss
-from reelrank.operators.content import content_similarity
+from reelrank.operators.content import genre_groups
 from reelrank.plans import content as content_plans
 from reelrank.plans import rating_log as log_plans
 from reelrank.plans._io import load
-from reelrank.session import materialize, new_run_dir
+from reelrank.session import materialize
 from reelrank.sources.published import stream_folder
-from reelrank.sources.tables import table_path, write_table
+from reelrank.sources.tables import table_path
 from reelrank.streaming import rating_stream
 
 
 def _inputs(spark: SparkSession, folder: str):
-    """Parsed events and similarity edges, each computed once and stored for the job's branches."""
+    """Parsed events and groups of similar films, each computed once and stored for the job's branches."""
     events = materialize(log_plans.rating_events(spark, folder))
-    edges = materialize(content_similarity(load(spark, folder, "films")))
-    return events, edges
+    groups = genre_groups(load(spark, folder, "films")).stored()
+    return events, groups
 
 
 def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +30,16 @@ def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 20 unseen genre neighbours of each user's latest rated film."""
-    events, edges = _inputs(spark, folder)
-    return ss.stream_candidates(ss.recent_ratings(events), load(spark, folder, "film_ratings"), events, edges)
+    events, groups = _inputs(spark, folder)
+    return ss.stream_candidates(ss.recent_ratings(events), load(spark, folder, "film_ratings"), events, groups)
 
 
 def stream_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Priority scores of the stream candidates."""
-    events, edges = _inputs(spark, folder)
+    events, groups = _inputs(spark, folder)
     recent = ss.recent_ratings(events)
-    cand = ss.stream_candidates(recent, load(spark, folder, "film_ratings"), events, edges)
-    return ss.stream_scores(cand, recent, edges)
+    cand = ss.stream_candidates(recent, load(spark, folder, "film_ratings"), events, groups)
+    return ss.stream_scores(cand, recent, groups)
 
 
 def ingest_rating_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +53,13 @@ def ingest_rating_log(spark: SparkSession, folder: str) -> DataFrame:
 def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the live-list stream over what is new in the log and returns the current lists.
 
-    The similarity edges are computed once for the run and stored apart, so every
+    The groups of similar films are computed once for the run and stored apart, so every
     micro-batch reads the same snapshot.
     """
     out = stream_folder(spark, folder, "stream_recommendations", "rating_log", ["film_ratings", "films"])
-    edges_path = os.path.join(new_run_dir(spark, "stream_recommendations"), "edges")
-    write_table(content_similarity(load(spark, folder, "films")), edges_path, cluster_by=["mid"])
+    groups = genre_groups(load(spark, folder, "films")).stored()
     lines = rating_stream.read_rating_stream(spark, table_path(folder, "rating_log"))
-    query = rating_stream.stream_recommendations(lines, load(spark, folder, "film_ratings"), edges_path, out)
+    query = rating_stream.stream_recommendations(lines, load(spark, folder, "film_ratings"), groups, out)
     query.awaitTermination()
     return rating_stream.latest_lists(spark, out)
 
@@ -72,8 +69,8 @@ def stream_lists_batch(spark: SparkSession, folder: str) -> DataFrame:
 
     Used to backfill or audit the live list table: both depend only on the set of events.
     """
-    events, edges = _inputs(spark, folder)
-    return ss.user_stream_lists(events, load(spark, folder, "film_ratings"), edges)
+    events, groups = _inputs(spark, folder)
+    return ss.user_stream_lists(events, load(spark, folder, "film_ratings"), groups)
 
 
 # Reference SQL (DuckDB).

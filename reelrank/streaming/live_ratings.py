@@ -24,6 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from reelrank.functions.ranking import pack_lists, rank_within
 from reelrank.functions.time import year_month
+from reelrank.operators.content import FilmGroups
 from reelrank.operators.members import RATING_QUEUE_LENGTH, normalize_rating_requests
 from reelrank.operators.stream_scoring import stream_candidates, stream_scores
 from reelrank.schemas import RECS
@@ -126,7 +127,7 @@ def _follow(spark: SparkSession, out: str, job: str, handle, files_per_trigger:
     return writer.option("checkpointLocation", os.path.join(out, "checkpoints", job)).trigger(availableNow=True).start()
 
 
-def refresh_lists(spark: SparkSession, ratings: DataFrame, edges: DataFrame, out: str, files_per_trigger: int | None = None) -> StreamingQuery:
+def refresh_lists(spark: SparkSession, ratings: DataFrame, groups: FilmGroups, out: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Read the published messages and rank anew the list of every member they name.
 
     Candidates are similar to the film rated last and not rated before, in ``ratings`` or by any request.
@@ -137,7 +138,7 @@ def refresh_lists(spark: SparkSession, ratings: DataFrame, edges: DataFrame, out
         queues = batch.where("queue IS NOT NULL").groupBy("uid").agg(F.max_by("queue", "turn").alias("queue"), F.max("turn").alias("turn"))
         queues = queues.join(messages.select("uid"), "uid", "left_semi").persist()
         recent = queues.select("uid", F.posexplode("queue").alias("place", "rated")).select("uid", (F.col("place") + 1).alias("pos"), "rated.*")
-        scores = stream_scores(stream_candidates(recent, ratings, applied_requests(batch.sparkSession, out), edges), recent, edges)
+        scores = stream_scores(stream_candidates(recent, ratings, applied_requests(batch.sparkSession, out), groups), recent, groups)
         lists = pack_lists(rank_within(scores, ["uid"], [F.col("score").desc(), F.col("mid").asc()]), "uid")
         whole = queues.join(lists, "uid", "left").select("uid", F.col("queue")[0]["mid"].alias("trigger_mid"), "turn", F.coalesce("recs", F.array().cast(RECS)).alias("recs"))
         whole.write.mode("overwrite").parquet(folder)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelrank.operators.content import FilmGroups
 from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.schemas import RATING_LOG, RECS
 from reelrank.sources.rating_log import extract_rating_events, parse_rating_events
@@ -200,14 +201,14 @@ def latest_lists(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_recommendations(
-    lines: DataFrame, history: DataFrame, edges_path: str, out: str, available_now: bool = True, interval: str = "2 seconds"
+    lines: DataFrame, history: DataFrame, groups: FilmGroups, out: str, available_now: bool = True, interval: str = "2 seconds"
 ) -> StreamingQuery:
     """Keep every user's re-ranked list current from the log stream.
 
     The rating ``history``'s seen pairs are stored once, bucketed by uid.  Per micro-batch:
     store the batch's events, find the users it touches, recompute those users' lists from
     all their stored events and seen pairs (reading only their uid buckets) and the
-    similarity edges stored at ``edges_path`` (loaded once for the run), and write the new
+    stored ``groups`` of similar films (the same for the whole run), and write the new
     lists of those users only.  Readers take each user's list
     from the newest committed batch that touched the user (:func:`latest_lists`), so a
     batch costs in proportion to its users, not to the whole list table.
@@ -245,7 +246,7 @@ def stream_recommendations(
                 .filter(F.col("bucket").isin(buckets))
                 .join(users, "uid", "left_semi")
             )
-            fresh = user_stream_lists(mine, seen, spark.read.parquet(edges_path))
+            fresh = user_stream_lists(mine, seen, groups)
             # Only the touched users' lists are written; each replaces that user's list whole.
             fresh.write.mode("overwrite").parquet(_lists_dir(out, batch_id))
         new_events.unpersist()

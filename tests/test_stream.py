@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from reelrank.operators import stream_scoring as ss
+from reelrank.operators.content import FilmGroups, genre_groups
 from reelrank.plans import stream
 from reelrank.plans.rating_log import rating_event_rejects, rating_events
 from reelrank.sources.published import stream_folder
@@ -27,15 +28,33 @@ def test_matches_reference_sql(spark, folder, duck, job, sql):
     assert_same(job(spark, folder), duck, sql)
 
 
+def single_film_groups(spark, pairs: dict) -> FilmGroups:
+    """Groups of one film each, similar as given."""
+    both = {**pairs, **{(b, a): s for (a, b), s in pairs.items()}}
+    films = spark.createDataFrame([(mid, mid, 1) for mid in sorted({a for a, _ in both})], "mid long, gid long, place int")
+    rows = [(a, b, s, sum(a == c and t > s for (c, _), t in both.items())) for (a, b), s in both.items()]
+    return FilmGroups(films, spark.createDataFrame(rows, "gid long, other_gid long, score double, closer long"))
+
+
+def test_candidates_lie_behind_many_seen_films(spark):
+    films = spark.createDataFrame([(i, "Drama|War") for i in range(40)] + [(i, "Drama") for i in range(40, 70)] + [(i, "Comedy") for i in range(100, 1100)], "mid long, genres string")
+    seen = [*range(35), *range(40, 52), *range(53, 60)]
+    events = spark.createDataFrame([(1, 7, 0, 5.0, 300), (2, 8, 69, 1.0, 300)], "seq long, uid long, mid long, score double, ts long")
+    history = spark.createDataFrame([(7, mid) for mid in seen], "uid long, mid long")
+    found = ss.stream_candidates(ss.recent_ratings(events), history, events, genre_groups(films))
+    lists = {uid: [r.mid for r in sorted(found.collect(), key=lambda r: r["rank"]) if r.uid == uid] for uid in (7, 8)}
+    assert lists == {7: [35, 36, 37, 38, 39, 52, *range(60, 70)], 8: list(range(40, 60))}
+
+
 def test_worked_example(spark):
     # Made-up events: a user rates film 3 with 2.0, film 2 with 4.0, then film 1 with 5.0.
     events = spark.createDataFrame([(1, 7, 3, 2.0, 100), (2, 7, 2, 4.0, 200), (3, 7, 1, 5.0, 300)], "seq long, uid long, mid long, score double, ts long")
     pairs = {(1, 2): 0.95, (1, 10): 0.9, (1, 11): 0.8, (1, 12): 0.65, (2, 10): 0.8, (2, 11): 0.7, (3, 10): 0.75, (3, 11): 0.9}
-    edges = spark.createDataFrame([(a, b, s) for (a, b), s in pairs.items()] + [(b, a, s) for (a, b), s in pairs.items()], "mid long, other_mid long, score double")
+    groups = single_film_groups(spark, pairs)
     history = spark.createDataFrame([], "uid long, mid long, score double, ts long")
     recent = ss.recent_ratings(events)
-    cand = ss.stream_candidates(recent, history, events, edges)
-    got = {r.mid: r.score for r in ss.stream_scores(cand, recent, edges).collect()}
+    cand = ss.stream_candidates(recent, history, events, groups)
+    got = {r.mid: r.score for r in ss.stream_scores(cand, recent, groups).collect()}
     assert got == {10: 3.367697, 11: 2.9}
 
 
@@ -53,18 +72,15 @@ def test_stream_lists_equal_batch(spark, tmp_path, parts):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     logdir = _split_log(folder, str(tmp_path / "log"), parts)
     out = str(tmp_path / "state")
-    edges_path = str(tmp_path / "edges")
-    from reelrank.operators.content import content_similarity
-
-    content_similarity(spark.read.parquet(os.path.join(folder, "films.parquet"))).write.parquet(edges_path)
+    groups = genre_groups(spark.read.parquet(os.path.join(folder, "films.parquet"))).stored()
     history = spark.read.parquet(os.path.join(folder, "film_ratings.parquet"))
     lines = rating_stream.read_rating_stream(spark, logdir, files_per_trigger=1)
-    rating_stream.stream_recommendations(lines, history, edges_path, out).awaitTermination()
+    rating_stream.stream_recommendations(lines, history, groups, out).awaitTermination()
     expected = spark_rows(stream.stream_lists_batch(spark, folder))
     assert spark_rows(rating_stream.latest_lists(spark, out)) == expected
     # A restart over the same input with the same checkpoint changes nothing.
     lines = rating_stream.read_rating_stream(spark, logdir, files_per_trigger=1)
-    rating_stream.stream_recommendations(lines, history, edges_path, out).awaitTermination()
+    rating_stream.stream_recommendations(lines, history, groups, out).awaitTermination()
     assert spark_rows(rating_stream.latest_lists(spark, out)) == expected
 
 
@@ -95,14 +111,11 @@ def test_compaction_keeps_results(spark, tmp_path):
     for f in names[:2]:
         os.link(os.path.join(logdir, f), os.path.join(partial, f))
     out = str(tmp_path / "state")
-    edges_path = str(tmp_path / "edges")
-    from reelrank.operators.content import content_similarity
-
-    content_similarity(spark.read.parquet(os.path.join(folder, "films.parquet"))).write.parquet(edges_path)
+    groups = genre_groups(spark.read.parquet(os.path.join(folder, "films.parquet"))).stored()
     history = spark.read.parquet(os.path.join(folder, "film_ratings.parquet"))
     def run():
         lines = rating_stream.read_rating_stream(spark, partial, files_per_trigger=1)
-        rating_stream.stream_recommendations(lines, history, edges_path, out).awaitTermination()
+        rating_stream.stream_recommendations(lines, history, groups, out).awaitTermination()
 
     run()
     before = spark_rows(rating_stream.latest_lists(spark, out))
