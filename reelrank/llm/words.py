@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 
 SLICE_BYTES = 1_500_000  # text turned into word objects at once, so that workers stay small
-CACHE_WORDS = 250_000
+CACHE_WORDS = 250_000  # of each of two generations: words that come again move to the new one
 
 # Maps A-Z to a-z and every ASCII character that is neither a letter nor a digit to a space.
 ALPHANUMERIC = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -69,7 +69,7 @@ def shingle_hashes(words: np.ndarray, text_of: np.ndarray, n: int) -> tuple[np.n
 
 
 class WordEncoder:
-    """Token ids of words as little-endian 32-bit integers, keeping those of recent words.
+    """Token ids of words as little-endian 32-bit integers, keeping those of recent and frequent words.
 
     Text repeats few distinct words, so encoding each once costs a fraction of encoding all.
     """
@@ -77,11 +77,15 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
         self.encode = encode
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def __call__(self, words: Sequence[bytes]) -> list[bytes]:
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        new = list(set(words).difference(self.known))
+            self.known, self.older = {}, self.known
+        missing = set(words).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(missing.difference(again))
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             ids = self.encode(b"\n".join(part).decode().split("\n"))
