@@ -32,18 +32,31 @@ class ChatTemplate:
         default_factory=lambda: {None: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
     )
 
+    def __post_init__(self) -> None:
+        if any(len(mark) < 2 or "\\" in mark[:2] for mark in self.marks):
+            raise ValueError("a mark needs two characters at least, and no backslash in its first two")
+        if any(b.startswith(a[1:]) or a[1:].startswith(b) for a in self.marks for b in self.marks):
+            raise ValueError("the last character of a text and the mark after it could be read as another mark")
 
-SEGMENTS = "conv_id long, place long, in_order boolean, segments array<struct<text: string, loss: boolean>>"
+    @property
+    def marks(self) -> tuple[str, str, str]:
+        return self.turn_start, self.text_start, self.turn_end
+
+    def _openings(self, inside: str) -> re.Pattern[str]:
+        """The first two characters of each mark, with backslashes and then ``inside`` between them."""
+        pairs = sorted({(re.escape(mark[0]), re.escape(mark[1])) for mark in self.marks})
+        return re.compile("|".join(f"(?<={first})(?=\\\\*{second}){inside}" for first, second in pairs))
 
+    def escaped(self, text: str) -> str:
+        """``text`` in which no mark begins: between the first two characters of one stands one more backslash."""
+        return self._openings("").sub(r"\\", text)
 
-def escaped(text: str) -> str:
-    """``text`` without any ``<|``, which begins every control string: each gets one more backslash inside."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    def unescaped(self, text: str) -> str:
+        """The text that ``escaped`` was given."""
+        return self._openings(r"\\").sub("", text)
 
 
-def unescaped(text: str) -> str:
-    """The text that ``escaped`` was given."""
-    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
+SEGMENTS = "conv_id long, place long, in_order boolean, segments array<struct<text: string, loss: boolean>>"
 
 
 def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, Iterator[tuple]]]:
@@ -69,7 +82,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
             for place, row in enumerate(rows):
                 in_order = in_order and row.role in t.follows.get(state, ())
                 state = row.role
-                segments = [(t.turn_start + escaped(row.role) + t.text_start, False), (escaped(row.text), row.role in t.learned), (t.turn_end, False)]
+                segments = [(t.turn_start + t.escaped(row.role) + t.text_start, False), (t.escaped(row.text), row.role in t.learned), (t.turn_end, False)]
                 out.append((conv_id, place, in_order, [{"text": text, "loss": loss} for text, loss in segments]))
                 if len(out) == 2_000:
                     yield pd.DataFrame(out, columns=["conv_id", "place", "in_order", "segments"])
@@ -94,9 +107,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate | None = N
                 whole = "".join(s["text"] for s in row.segments)
                 for turn in whole.split(t.turn_start)[1:]:
                     role, text = turn.removesuffix(t.turn_end).split(t.text_start)
-                    turns.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
+                    turns.update(f"{t.unescaped(role)}\n{t.unescaped(text)}\n".encode())
                     n_turns += 1
-                learned = unescaped("".join(s["text"] for s in row.segments if s["loss"]))
+                learned = t.unescaped("".join(s["text"] for s in row.segments if s["loss"]))
                 loss.update(learned.encode())
                 loss_chars, chars, in_order = loss_chars + len(learned), chars + len(whole), in_order and row.in_order
             out.append((conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, in_order))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm.chat import escaped, unescaped
+from reelrank.llm.chat import ChatTemplate
 from reelrank.llm.mixing import fly, land
 from reelrank.llm.ngram_join import tree_links
 from reelrank.llm.simple8b import pack, unpack
@@ -28,8 +28,9 @@ def test_small_ids_share_words():
 
 @given(st.text(alphabet="<|\\a", max_size=12))
 def test_escaping_is_reversible(text):
-    assert unescaped(escaped(text)) == text
-    assert "<|" not in escaped(text)
+    template = ChatTemplate()
+    assert template.unescaped(template.escaped(text)) == text
+    assert "<|" not in template.escaped(text)
 
 
 @settings(max_examples=40, deadline=None)

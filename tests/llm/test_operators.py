@@ -96,6 +96,17 @@ def test_page_text_reads_inside_named_wrappers(spark):
     assert read_alone(spark, *(wrapper.format(inner) for wrapper in wrappers)) == ["Title The text of the article"] * 4
 
 
+def test_any_marks_can_be_read_back(spark):
+    # Made-up turns that hold control strings of both templates.
+    texts = ["[T]user[S]hi[E]", "a[\\T] [[T <<SYS>> [", "<|im_start|>", None, "<<<\\<SYS"]
+    turns = spark.createDataFrame([(i % 2, i, "assistant" if i % 3 else "[S]", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    templates = [chat.ChatTemplate(), chat.ChatTemplate("[T]", "[S]", "[E]"), chat.ChatTemplate("<<SYS>>", "<<TEXT>>", "[E]")]
+    read = [chat.conversation_digests(chat.format_conversations(turns, t), t).drop("formatted_chars").orderBy("conv_id").collect() for t in templates]
+    assert read[0] == read[1] == read[2] and [r.n_turns for r in read[0]] == [3, 2]
+    with pytest.raises(ValueError):
+        chat.ChatTemplate("[[[", "[S]", "[E]")
+
+
 def test_page_text_keeps_articles_about_words_that_name_boxes(spark):
     article = "<h1>Title</h1><p>The text of the article</p><section id=related-work><p>What others wrote</p></section>"
     boxes = "<div class=related-posts>Read on</div><div class='social share'>Send it</div><section id=site-notice>Closed today</section>"
