@@ -9,10 +9,12 @@ from reelrank.functions.ranking import unpack_lists
 from reelrank.operators import feeds
 from reelrank.operators import search as search_ops
 from reelrank.operators import statistics as stats
+from reelrank.operators.catalog import user_rated_items
 from reelrank.operators.content import genre_groups
 from reelrank.operators.stream_scoring import user_stream_lists
 from reelrank.plans import statistics as stat_plans
 from reelrank.plans._io import load
+from reelrank.plans.catalog import USER_RATED_ITEMS_SQL
 from reelrank.plans.offline import stored_lists
 from reelrank.plans.rating_log import rating_events
 from reelrank.plans.search import built_index
@@ -59,7 +61,8 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     Each user's seed is the film they rated last (history or log).  Item neighbours come
     from the fitted factorisation's cosine edges, text neighbours from more-like-this over
-    the search index, and the stream list from re-ranking on the log.
+    the search index, and the stream list from re-ranking on the log.  Their scores have
+    different scales, so the lists are blended by rank.
     """
     films, ratings = load(spark, folder, "films"), load(spark, folder, "film_ratings")
     # Events and groups of similar films feed several branches below: each is computed and stored once.
@@ -71,7 +74,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     seed_films = seeds.select(F.col("seed_mid").alias("mid")).distinct().join(films.select("mid"), "mid", "left_semi")
     text = search_ops.more_like_this(built_index(spark, folder), seed_films, n_docs, n=HYBRID_LIST_SIZE)
     live = unpack_lists(user_stream_lists(events, ratings, groups), "uid")
-    return feeds.hybrid_recommendations(seeds, item_edges, text, live.select("uid", "mid", "score"), HYBRID_LIST_SIZE)
+    return feeds.hybrid_recommendations(seeds, item_edges, text, live.select("uid", "mid", "score"), HYBRID_LIST_SIZE, merge="rank")
 
 
 def guess_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +84,29 @@ def guess_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.personal_feed(load(spark, folder, "members"), blended, with_cold_start(spark, folder), "hybrid", films, stats.average_scores(ratings))
 
 
+def member_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes and returns the page table: preferences, rating chart, ratings, tags and personal list of every member.
+
+    Personal lists come from those that the offline job stored.
+    """
+    members, ratings, films = (load(spark, folder, name) for name in ("members", "film_ratings", "films"))
+    rated = user_rated_items(ratings, films, members)
+    pages = feeds.member_pages(members, stats.rating_histogram(ratings), rated, load(spark, folder, "film_tags"), wish_feed(spark, folder))
+    with Publication(spark, folder, "member_pages", ["members", "film_ratings", "film_tags", "films", "genre_list"]).new_version() as stored:
+        return stored.write("member_pages", pages, ["username"])
+
+
 # Reference SQL (DuckDB).
 
+# Without the personal list, which follows from the fit.
+MEMBER_PAGES_SQL = f"""
+WITH s AS (SELECT uid, [{", ".join(f"count(*) FILTER (floor(score / 0.5 + 0.5) = {i})" for i in range(1, 11))}] AS stat FROM film_ratings GROUP BY uid),
+r AS (SELECT uid, list(struct_pack(mid, name, score) ORDER BY ts DESC, mid) AS rated FROM ({USER_RATED_ITEMS_SQL}) GROUP BY uid),
+t AS (SELECT uid, list(struct_pack(mid, tag) ORDER BY ts, mid, tag) AS tags FROM film_tags GROUP BY uid)
+SELECT username, m.uid, is_new, pref_genres, coalesce(stat, [0, 0, 0, 0, 0, 0, 0, 0, 0, 0]) AS stat, coalesce(rated, []) AS rated, coalesce(tags, []) AS tags
+FROM members m LEFT JOIN s ON s.uid = m.uid LEFT JOIN r ON r.uid = m.uid LEFT JOIN t ON t.uid = m.uid
+"""
+
 WITH_COLD_START_SQL = f"""
 WITH gt AS ({stat_plans.GENRE_TOP_ITEMS_SQL}),
 cold AS (SELECT * FROM members WHERE uid NOT IN (SELECT uid FROM film_ratings) AND len(pref_genres) > 0),

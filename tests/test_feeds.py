@@ -1,13 +1,14 @@
 """Feeds: cold start and home page against reference SQL; blending rules on hand cases."""
 
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import feeds as ops
 from reelrank.plans import feeds
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_connection
 
 CASES = [
     (feeds.with_cold_start, feeds.WITH_COLD_START_SQL),
@@ -31,6 +32,32 @@ def test_hybrid_merge_rules(spark):
     assert raw == [(3, 1.6), (1, 0.6), (1, 0.27)]
 
 
+def test_blend_by_rank_takes_from_every_list(spark):
+    seeds = spark.createDataFrame([(5, 100)], "uid long, seed_mid long")
+    item = spark.createDataFrame([(100, i, 1 - i / 100) for i in range(1, 9)], "mid long, other_mid long, score double")
+    text = spark.createDataFrame([(100, i, 90.0 - i) for i in range(11, 19)] + [(100, 1, 80.0)], "seed_mid long, mid long, score double")
+    live = spark.createDataFrame([(5, i, 30.0 - i) for i in range(21, 29)], "uid long, mid long, score double")
+    rows = sorted(ops.hybrid_recommendations(seeds, item, text, live, n=6, merge="rank").collect(), key=lambda r: r["rank"])
+    assert [(r.mid, r.score) for r in rows] == [(1, 0.6), (21, 0.4), (22, 0.2), (2, 0.15), (11, 0.15), (23, 0.133333)]
+
+
+def test_seed_is_the_last_event_to_arrive(spark):
+    ratings = spark.createDataFrame([(1, 9, 50), (2, 8, 70)], "uid long, mid long, ts long")
+    events = spark.createDataFrame([(1, 1, 7, 3.0, 50), (2, 1, 3, 3.0, 50), (3, 2, 5, 1.0, 60)], "seq long, uid long, mid long, score double, ts long")
+    assert sorted(map(tuple, ops.latest_seeds(ratings, events).collect())) == [(1, 3), (2, 8)]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_member_pages(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    pages = feeds.member_pages(spark, folder)
+    assert_same(pages.drop("wish"), duck_connection(folder), feeds.MEMBER_PAGES_SQL)
+    feed = defaultdict(list)
+    for r in feeds.wish_feed(spark, folder).orderBy("rank").collect():
+        feed[r.username].append((r.mid, r.name, r.score))
+    assert {r.username: list(map(tuple, r.wish)) for r in pages.collect() if r.wish} == feed
+
+
 def test_wish_feed_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     feed = feeds.wish_feed(spark, folder)
