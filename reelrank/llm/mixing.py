@@ -10,7 +10,6 @@ with that of other blocks, until a last landing decides the few that remain of a
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import product
 
 import numpy as np
 import pandas as pd
