@@ -33,6 +33,7 @@ from reelrank.sources.tables import read_table
 WORD_SLOTS = 1 << 17
 GRAM_SLOTS = 1 << 16
 GROUP_SETS = 600
+BROADCAST_ROWS = 2_000_000
 GUESTS = 16  # sets of a large group that every block of it meets
 TREE_RUN = 16
 
@@ -125,12 +126,12 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _clusters(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the ``sets`` that may have a similar one; similar sets share a component."""
-    rows = signed.where("size(first_grams) > 0").select("doc_id", "first_grams").join(small(sets.select("doc_id")), "doc_id", "left_semi")
+    rows = signed.where("size(first_grams) > 0").select("doc_id", "first_grams").join(small(sets.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
     listed = rows.select("doc_id", F.explode("first_grams").alias("gram")).repartition("gram")
-    twice = listed.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id")).where("n > 1").select("gram")
-    shared = materialize(listed.join(twice, "gram"))
+    of_gram = F.count("*").over(Window.partitionBy("gram"))
+    shared = materialize(listed.withColumn("n", of_gram).where("n > 1").drop("n"))
     found = shared.groupBy("doc_id").agg(F.count("*").alias("n"))
-    enough = found.join(small(sets.select("doc_id", "min_shared")), "doc_id").where("n >= min_shared").select("doc_id")
+    enough = found.join(small(sets.select("doc_id", "min_shared"), BROADCAST_ROWS), "doc_id").where("n >= min_shared").select("doc_id")
     left = shared.join(materialize(enough), "doc_id")
     star = materialize(left.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return connected_components(left.join(star, "gram").select(F.col("doc_id").alias("a"), "b"))
@@ -207,23 +208,99 @@ def tree_links(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
-def _links(docs: DataFrame, clusters: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links between similar sets of the same cluster."""
-    wanted = small(clusters.join(sets.select("doc_id", "n_grams"), F.col("node") == F.col("doc_id")).select("doc_id", "n_grams", "component"))
+def _id_bits(ids: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap with the hashed ``doc_id`` of every row of ``ids`` set, two bytes for each row, and its number of bits."""
+    slots = 16 * max(1 << 16, ids.count())
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    parts = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    bits = np.zeros((slots // 32768 + 1, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel(), slots
+
+
+def _gram_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """``doc_id`` and ``grams``, the n-gram set, of the rows of ``docs`` with an id in ``ids``, and of a few others.
+
+    Texts are looked up in a bitmap of the ids, so that only the wanted ones have to be shuffled.
+    """
+    found, slots = _id_bits(ids)
+    known = docs.sparkSession.sparkContext.broadcast(found)
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for where, data in encoded(batch["text"]):
+            slot = batch["slot"].to_numpy()
+            batch = batch[(known.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1]
+            for rows, data in encoded(batch["text"]):
                 _, grams, owner = _grams(data, n)
                 ends = np.cumsum(np.bincount(owner, minlength=len(data)))
-                part = batch.iloc[where].drop(columns="text")
-                yield part.assign(grams=[np.unique(x).tobytes() for x in np.split(grams, ends[:-1])])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].to_numpy(), "grams": [np.unique(x).tobytes() for x in np.split(grams, ends[:-1])]})
+
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")
+    return docs.where("doc_id is not null").select("doc_id", "text", slot).mapInPandas(gathered, "doc_id long, grams binary")
+
+
+def part_keys(sets: list[np.ndarray], largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and key of parts of each set, of which similar sets have one in common.
+
+    Sets of up to ``largest`` n-grams that are similar differ in a bounded number of them.  Cut
+    by hash into more parts than that, two such sets agree in a whole part.  Empty parts tell
+    nothing: there are a few parts more to make up for them, and sets with still more empty
+    ones share a key of their own.
+    """
+    differ = (2 * largest * (100 - percent)) // (100 + percent)
+    empty = (differ + 1) * np.exp(-largest * percent / 100 * percent / 100 / (differ + 1))
+    spare = np.ceil(1.3 * empty + 3 * np.sqrt(empty)).astype(np.int64)
+    parts = differ + 1 + spare
+    start = np.cumsum(parts) - parts
+    place = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    gram = np.concatenate(sets)
+    mixed = (gram ^ (gram >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    part = start[place] + ((mixed >> np.uint64(33)).astype(np.int64) % parts[place])
+    sums = np.zeros(int(parts.sum()), np.uint64)
+    np.add.at(sums, part, mixed ^ (mixed >> np.uint64(31)))
+    filled = np.bincount(part, minlength=len(sums)) > 0
+    owner = np.repeat(np.arange(len(sets)), parts)
+    number = (np.arange(len(sums)) - start[owner]).astype(np.uint64)
+    key = (sums + number * np.uint64(0xBF58476D1CE4E5B9)) ^ (largest[owner].astype(np.uint64) * np.uint64(0x94D049BB133111EB))
+    unlucky = np.flatnonzero(np.bincount(owner[~filled], minlength=len(sets)) > spare)
+    return np.concatenate([owner[filled], unlucky]), np.concatenate([key[filled].view(np.int64), -largest[unlucky]])
+
+
+def _split(sized: DataFrame, width: float, percent: int) -> DataFrame:
+    """``sized`` with large components split up: only sets that agree in a whole part of theirs stay together.
+
+    The more texts there are, the more of them are connected by single n-grams, in the end nearly all.
+    """
+    large = sized.groupBy("component").agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") > GROUP_SETS).select("component")
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                largest = np.exp((batch["band"].to_numpy() + 1) * width).astype(np.int64) + 1
+                place, key = part_keys([np.frombuffer(x, np.uint64) for x in batch["grams"]], largest, percent)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[place], "key": key})
+
+    large = materialize(large)
+    if large.isEmpty():
+        return sized
+    keys = sized.join(large, "component", "left_semi").select("doc_id", "band", "grams").mapInPandas(keyed, "doc_id long, key long")
+    least = F.min("doc_id").over(Window.partitionBy("key"))
+    found = connected_components(keys.select(F.col("doc_id").alias("a"), least.alias("b")))
+    parts = small(found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), BROADCAST_ROWS)
+    whole = sized.join(F.broadcast(large), "component", "left_anti")
+    return whole.unionByName(sized.join(F.broadcast(large), "component", "left_semi").join(parts, "doc_id").drop("component").withColumnRenamed("part", "component"))
+
+
+def _links(docs: DataFrame, clusters: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between similar sets of the same cluster."""
+    wanted = small(clusters.join(sets.select("doc_id", "n_grams"), F.col("node") == F.col("doc_id")).select("doc_id", "n_grams", "component"), BROADCAST_ROWS)
 
     # Sets of similar size only: a set meets those of its own band of sizes and of the next.
     width = 1.001 * math.log(100 / percent)
-    sized = docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(gathered, "doc_id long, n_grams long, component long, grams binary")
     band = F.floor(F.log("n_grams") / width)
-    sized = materialize(sized).select("*", F.explode(F.array(band, band + 1)).alias("band"))
+    sized = materialize(_gram_sets(docs, wanted, n).join(wanted, "doc_id")).select("*", F.explode(F.array(band, band + 1)).alias("band"))
+    sized = _split(sized, width, percent)
     groups = sized.groupBy("component", "band").agg(F.count("*").alias("n")).where("n > 1")
     groups = materialize(groups.withColumn("blocks", F.ceil(F.col("n") / GROUP_SETS)))
 
@@ -240,7 +317,7 @@ def _links(docs: DataFrame, clusters: DataFrame, sets: DataFrame, n: int, percen
     large = groups.where("blocks > 1").select("component", "band")
     if large.isEmpty():
         return links
-    places = small(_apart(sized.join(large, ["component", "band"]).select("component", "band", "doc_id"), links))
+    places = small(_apart(sized.join(large, ["component", "band"]).select("component", "band", "doc_id"), links), BROADCAST_ROWS)
     pairs = sized.join(places, ["doc_id", "band"]).withColumn("other", F.explode("others"))
     pairs = pairs.select("component", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "n_grams", "grams")
     return links.unionByName(pairs.groupBy("component", "band", "low", "high").applyInPandas(linked, "a long, b long"))
@@ -258,7 +335,7 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     meet each other.  The rest of a group is mixed.  Groups that are all connected have no rows.
     """
     group = ["component", "band"]
-    known = small(connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label")))
+    known = small(connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label")), BROADCAST_ROWS)
     members = materialize(members.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     labels = members.groupBy(*group, "label").agg(F.count("*").alias("n"))
     # Labels are ids, so the mixed part needs a flag of its own.

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from reelrank.llm.chat import ChatTemplate
 from reelrank.llm.mixing import fly, land
-from reelrank.llm.ngram_join import tree_links
+from reelrank.llm.ngram_join import part_keys, tree_links
 from reelrank.llm.simple8b import pack, unpack
 
 
@@ -71,3 +71,21 @@ def _groups(n, links):
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
     return label
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_agree_in_a_part(percent):
+    random = np.random.default_rng(percent)
+    sets = [random.integers(0, 2**63, size, dtype=np.uint64) for size in [*range(2, 60), 200, 500] for _ in range(4)]
+    changed = []
+    for own in sets:
+        other, n = own.copy(), len(own) * (100 - percent) // (100 + percent)
+        other[:n] = random.integers(0, 2**63, n, dtype=np.uint64)
+        changed.append(other)
+    place, key = part_keys(sets + changed, np.array([int(len(x) * 1.2) for x in sets + changed]), percent)
+    keys = [set() for _ in sets + changed]
+    for where, value in zip(place.tolist(), key.tolist()):
+        keys[where].add(value)
+    assert all(keys[i] & keys[i + len(sets)] for i in range(len(sets)))
+    # Sets without a common n-gram stay apart, apart from the few with too many empty parts.
+    assert sum(bool(keys[i] & keys[i + 1]) for i in range(200, len(sets) - 1)) < 5
