@@ -33,7 +33,7 @@ from reelrank.sources.tables import read_table
 WORD_SLOTS = 1 << 17
 GRAM_SLOTS = 1 << 16
 GROUP_SETS = 600
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000  # several tables of this size are held by the driver at once
 GUESTS = 16  # sets of a large group that every block of it meets
 TREE_RUN = 16
 
