@@ -2,6 +2,7 @@
 that every path (several blocks, several chunks, ties, seen pairs, zero vectors) is taken."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelrank.operators import vectors
@@ -56,3 +57,19 @@ def test_top_k_and_predictions_brute_force(spark, tiny_blocks):
     preds = {(r.uid, r.mid): r.prediction for r in vectors.predict_all_pairs(users, items).collect()}
     assert len(preds) == 40 * 33
     assert all(abs(preds[(u, 1000 + i)] - _r6(U[u] @ I[i])) <= 1e-6 for u in range(40) for i in range(33))
+
+
+def test_nearest_items_are_the_first_edges(spark, tiny_blocks):
+    rng = np.random.default_rng(6)
+    mat = rng.normal(size=(70, 3))
+    mat[5] = mat[9] = mat[30]  # ties at 1.0
+    vecs = _frame(spark, range(70), mat)
+    every = vectors.similarity_edges(vecs, 0.6).filter("rank <= 3").select("mid", "rank", "other_mid", "score")
+    assert sorted(map(tuple, vectors.nearest_items(vecs, 3, 0.6).collect())) == sorted(map(tuple, every.collect()))
+
+
+def test_kernel_returns_only_what_a_list_can_hold():
+    rng = np.random.default_rng(7)
+    near = rng.normal(size=(500, 3)) + 9  # all alike, so that every pair is above the threshold
+    side = lambda name: pd.DataFrame({f"{name}id": np.arange(500), f"{name}vec": list(near)})
+    assert len(vectors._nearest_kernel(6, 0.6)(side("l"), side("r"))) < 500 * 12
