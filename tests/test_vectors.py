@@ -73,3 +73,11 @@ def test_kernel_returns_only_what_a_list_can_hold():
     near = rng.normal(size=(500, 3)) + 9  # all alike, so that every pair is above the threshold
     side = lambda name: pd.DataFrame({f"{name}id": np.arange(500), f"{name}vec": list(near)})
     assert len(vectors._nearest_kernel(6, 0.6)(side("l"), side("r"))) < 500 * 12
+
+
+def test_predictions_come_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CHUNK_ROWS", 50)
+    vecs = _frame(spark, range(1000), np.ones((1000, 2)))
+    left, right = vectors._bipartite(vecs, vecs, most_rows=vectors.CHUNK_ROWS)
+    assert max(r["count"] for r in left.groupBy("bi", "bj").count().collect()) < 100
+    assert vectors.predict_all_pairs(vecs, vecs).count() == 1_000_000
