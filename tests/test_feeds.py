@@ -73,3 +73,12 @@ def test_guess_feed_rows(spark):
     feed = feeds.guess_feed(spark, folder)
     assert feed.groupBy("username", "rank").count().filter("count > 1").count() == 0
     assert feed.filter(F.col("rank") > 20).count() == 0
+
+
+def test_personal_lists_need_no_item_lists(spark, tmp_path, monkeypatch):
+    from reelrank.operators import factorization
+
+    folder = str(tmp_path / "tables")  # a path for which nothing is published yet
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    monkeypatch.setattr(factorization, "item_similarity", None)
+    assert feeds.wish_feed(spark, folder).filter("source = 'cf'").count() > 0
