@@ -81,3 +81,10 @@ def test_predictions_come_in_small_groups(spark, monkeypatch):
     left, right = vectors._bipartite(vecs, vecs, most_rows=vectors.CHUNK_ROWS)
     assert max(r["count"] for r in left.groupBy("bi", "bj").count().collect()) < 100
     assert vectors.predict_all_pairs(vecs, vecs).count() == 1_000_000
+
+
+def test_pairs_of_an_earlier_band_are_not_repeated():
+    codes = [np.array(c, np.uint16).tobytes() for c in ([1, 5], [1, 6], [2, 7])]
+    side = lambda name: {f"{name}id": [1, 2, 3], f"{name}vec": [np.ones(2)] * 3, f"{name}_extra": codes}
+    found = vectors._threshold_kernel("cosine", 0.6, np.dtype(np.uint16))(pd.DataFrame({"bi": 0, "bj": 0, **side("l")}), pd.DataFrame(side("r")))
+    assert sorted(zip(found["a"], found["b"])) == [(1, 3), (2, 3), (3, 1), (3, 2)]
