@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import feeds as ops
-from reelrank.plans import feeds
+from reelrank.plans import feeds, offline
 from tests.oracle import assert_same, duck_connection
 
 CASES = [
@@ -82,3 +82,22 @@ def test_personal_lists_need_no_item_lists(spark, tmp_path, monkeypatch):
     os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
     monkeypatch.setattr(factorization, "item_similarity", None)
     assert feeds.wish_feed(spark, folder).filter("source = 'cf'").count() > 0
+
+
+def test_served_films_need_no_whole_item_lists(spark, tmp_path, monkeypatch):
+    from reelrank.operators import factorization
+    from reelrank.plans import catalog
+
+    folder = str(tmp_path / "tables")  # a path for which nothing is published yet
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    model = factorization.train_als(spark.read.parquet(f"{folder}/film_ratings.parquet"), offline.RANK, offline.ITERATIONS, offline.REG)
+    monkeypatch.setattr(factorization, "train_als", lambda *_: model)
+    whole = factorization.item_similarity
+    monkeypatch.setattr(factorization, "item_similarity", None)
+    pages = {r.mid: [s.mid for s in r.similar] for r in catalog.film_pages(spark, folder).collect()}
+    assert any(pages.values())
+    assert feeds.hybrid_recommendations(spark, folder).count() > 0
+    # The same films come from the lists of the offline job, once it has run.
+    monkeypatch.setattr(factorization, "item_similarity", whole)
+    offline.offline_recommendations(spark, folder)
+    assert {r.mid: [s.mid for s in r.similar] for r in catalog.film_pages(spark, folder).collect()} == pages
