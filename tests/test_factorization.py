@@ -53,6 +53,14 @@ def test_user_lists_follow_laws(spark, planted):
     assert got == expected
 
 
+def test_lists_of_some_users_only(spark, planted):
+    model = fz.train_als(planted, rank=3, iterations=3, reg=0.05)
+    wanted = spark.createDataFrame([(-100,), (7,), (7,), (10**6,)], "uid long")  # one twice, one unknown
+    every = fz.user_recommendations(model, 5, seen=planted).filter("uid in (-100, 7)")
+    some = fz.user_recommendations(model, 5, seen=planted, wanted=wanted)
+    assert sorted(map(tuple, some.select("uid", "rank", "mid").collect())) == sorted(map(tuple, every.select("uid", "rank", "mid").collect()))
+
+
 def test_split_is_stable_and_keeps_pairs(spark, planted):
     a = fz.split_ratings(planted.repartition(7)).collect()
     b = fz.split_ratings(planted.coalesce(1)).collect()
