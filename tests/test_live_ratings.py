@@ -18,7 +18,8 @@ JOBS = [(live.live_rating_loop, live.LIVE_RATING_LOOP_SQL), (live.live_statistic
 def service(source, tmp_path):
     """The tables of ``source``, with a folder that rating requests arrive in, and all requests of ``source``."""
     folder = str(tmp_path / "tables")
-    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], source), folder, ignore=shutil.ignore_patterns("rating_requests.parquet"))
+    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], source), folder, ignore=shutil.ignore_patterns("rating_requests.parquet"), copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the source may be read-only
     arriving = os.path.join(folder, "rating_requests.parquet")
     os.makedirs(arriving)
     requests = pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], source, "rating_requests.parquet"))

@@ -133,7 +133,8 @@ def test_compaction_keeps_results(spark, tmp_path):
 
 def test_registered_streams_resume_and_quarantine_once(spark, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "odd"), folder, ignore=shutil.ignore_patterns("rating_log.parquet"))
+    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "odd"), folder, ignore=shutil.ignore_patterns("rating_log.parquet"), copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the source may be read-only
     parts = _split_log(os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path / "log"), 2)
     arriving = os.path.join(folder, "rating_log.parquet")
     os.makedirs(arriving)
