@@ -12,7 +12,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm.simple8b import Packed, pack, unpack
-from reelrank.llm.words import WordEncoder, encoded
+from reelrank.llm.words import encoded
 from reelrank.session import new_run_dir
 from reelrank.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CHUNK_IDS = 500_000
 CHUNK = pa.schema(
     {
@@ -39,33 +42,59 @@ CHUNK = pa.schema(
     }
 )
 
-# ASCII punctuation other than an apostrophe, right after an ASCII letter or digit: the
-# vocabulary's split pattern always separates the two, so a space between changes no token.
-JOINT = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z0-9].)")
+KNOWN_WORDS = 500_000  # of each of two generations: words that come again move to the new one
+
+# ASCII punctuation other than an apostrophe, right after a letter or digit of ASCII or a letter of
+# Latin-1: the vocabulary's split pattern always separates the two, so a space between changes no token.
+JOINT = re.compile(rb"[!-&(-/:-@\[-`{-~](?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
+
+
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit integers; a word not met lately is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self.older: dict[bytes, bytes] = {}
+        self.packed = [np.array(i, "<u4").tobytes() for i in range(tokenizer.get_vocab_size())]
+        # Words are split between letters and other characters only, so a word of letters is one piece,
+        # of what each letter becomes by itself: these the model can encode at once.
+        normalized = ((c, tokenizer.normalizer.normalize_str(chr(c))) for c in range(0x530) if chr(c).isalpha())
+        pieces = {c: tokenizer.pre_tokenizer.pre_tokenize_str(form) for c, form in normalized}
+        self.forms = {c: found[0][0] for c, found in pieces.items() if len(found) == 1}
+        self.all_letters = re.compile(f"[{''.join(map(chr, self.forms))}]+").fullmatch
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            if word.isalpha() or self.all_letters(text):
+                found = [token.id for token in self.tokenize(text.translate(self.forms))]
+            else:
+                found = self.encode(text, add_special_tokens=False).ids
+            ids = b"".join([self.packed[i] for i in found])
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
-def _encoders(tokenizer_json: str) -> tuple[Callable[[list[str]], list[list[int]]], WordEncoder, list[bytes]]:
-    """An encoder of texts, one of words, and the special tokens' strings.
-
-    Spark runs many tasks in one Python worker; those after the first find all this ready.
-    """
+def _encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+    """An encoder of whole texts.  Spark runs many tasks in one Python worker; those after the first find it ready."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    letters, model = re.compile("[a-z]+").fullmatch, tokenizer.model
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    ids_of = WordIds(tokenizer).__getitem__
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        # Normalising and splitting leave a word of plain letters as it is, so the model alone encodes it.
-        others = iter(encode([w for w in words if not letters(w)]))
-        return [[token.id for token in model.tokenize(w)] if letters(w) else next(others) for w in words]
+    def encode(text: bytes) -> bytes:
+        if any(s in text for s in special):  # such a text goes to the library as it is
+            return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(ids_of, JOINT.sub(rb" \g<0>", text.lower()).split()))
 
-    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    return encode, WordEncoder(encode_words), special
+    return encode
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -81,7 +110,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, encoder, special = _encoders(tokenizer_json.value)
+        encode = _encoder(tokenizer_json.value)
         end = np.array([end_id], "<u4").tobytes()
         start, size, held, held_ids = 0, 0, [], []
 
@@ -94,13 +123,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for where, texts in encoded(batch.column("text").to_pylist()):
-                # A text that holds a special token's string goes to the library as it is.
-                plain = [not any(s in x for s in special) for x in texts]
-                words = [JOINT.sub(rb" \g<0>", x.lower()).split() if p else [] for x, p in zip(texts, plain)]
-                ids = iter(encoder([w for own in words for w in own]))
-                for doc_id, text, p, own in zip(doc_ids[where], texts, plain, words):
-                    found = islice(ids, len(own)) if p else [np.array(encode([text.decode()])[0], "<u4").tobytes()]
-                    held.append(b"".join([*found, end]))
+                for doc_id, text in zip(doc_ids[where], texts):
+                    held.append(encode(text) + end)
                     held_ids.append(doc_id)
                     size += len(held[-1]) // 4
                     if size >= CHUNK_IDS:
