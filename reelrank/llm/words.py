@@ -13,8 +13,8 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 
-SLICE_BYTES = 1_500_000  # text turned into word objects at once, so that workers stay small
-CACHE_WORDS = 250_000  # of each of two generations: words that come again move to the new one
+SLICE_BYTES = 500_000  # text turned into word objects at once, so that workers stay small
+CACHE_WORDS = 50_000  # of each of two generations: words that come again move to the new one
 
 # Maps A-Z to a-z and every ASCII character that is neither a letter nor a digit to a space.
 ALPHANUMERIC = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))

@@ -1,10 +1,12 @@
-"""The token file's own encoder against the tokenizers library."""
+"""Encoders of words: the same ids as the tokenizers library, in bounded memory."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
 from reelrank.llm import token_file
+from reelrank.llm.words import WordEncoder
 from tests.llm.test_operators import vocabulary
 
 # Made up for the test: letters of several alphabets, marks that combine, digits, symbols and white space.
@@ -33,3 +35,13 @@ def test_words_of_accented_letters_need_no_splitting():
     ids.encode = None  # only the model is asked
     for word in ("straße", "Élan", "жизнь", "plain"):
         assert np.frombuffer(ids[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_encoder_forgets_old_words():
+    encoder = WordEncoder(lambda words: [[len(w)] for w in words])
+    tracemalloc.start()
+    for start in range(0, 300_000, 10_000):
+        encoder([b"word%d" % i for i in range(start, start + 10_000)])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 25_000_000, held
