@@ -88,3 +88,15 @@ def test_pairs_of_an_earlier_band_are_not_repeated():
     side = lambda name: {f"{name}id": [1, 2, 3], f"{name}vec": [np.ones(2)] * 3, f"{name}_extra": codes}
     found = vectors._threshold_kernel("cosine", 0.6, np.dtype(np.uint16))(pd.DataFrame({"bi": 0, "bj": 0, **side("l")}), pd.DataFrame(side("r")))
     assert sorted(zip(found["a"], found["b"])) == [(1, 3), (2, 3), (3, 1), (3, 2)]
+
+
+def test_sparse_similarity_equals_the_dense_one(spark, tiny_blocks):
+    rng = np.random.default_rng(8)
+    mat = np.where(rng.random((50, 20)) < 0.15, rng.random((50, 20)) + 0.5, 0)
+    mat[:, 0] += 0.1
+    terms = [f"t{i}" for i in range(20)]
+    rows = [(i, [float(x) for x in row if x], [t for t, x in zip(terms, row) if x]) for i, row in enumerate(mat)]
+    got = {(r.mid, r.other_mid): r.score for r in vectors.sparse_similarity(spark.createDataFrame(rows, "id long, vec array<double>, terms array<string>")).collect()}
+    dense = {(r.mid, r.other_mid): r.score for r in vectors.similarity_edges(_frame(spark, range(50), mat), ranked=False).collect()}
+    assert got.keys() == dense.keys() | {(i, i) for i in range(50)}
+    assert all(abs(got[pair] - score) <= 1e-6 for pair, score in dense.items())
