@@ -100,3 +100,13 @@ def test_sparse_similarity_equals_the_dense_one(spark, tiny_blocks):
     dense = {(r.mid, r.other_mid): r.score for r in vectors.similarity_edges(_frame(spark, range(50), mat), ranked=False).collect()}
     assert got.keys() == dense.keys() | {(i, i) for i in range(50)}
     assert all(abs(got[pair] - score) <= 1e-6 for pair, score in dense.items())
+
+
+def test_top_lists_are_exact_where_single_precision_is_not():
+    # Scores differ in the eighth digit only, which single precision does not hold.
+    worth = 1000 + np.random.default_rng(9).permutation(5000) * 1e-5
+    users = pd.DataFrame({"lid": [1], "lvec": [[1.0, 0.0]], "seen": [None]})
+    items = pd.DataFrame({"rid": np.arange(5000), "rvec": [[x, 1.0] for x in worth]})
+    found = vectors._dot_kernel("topk", 20)(users, items).sort_values("score", ascending=False)
+    assert found["b"].tolist()[:20] == np.argsort(-worth)[:20].tolist()
+    assert len(found) < 100
