@@ -5,6 +5,7 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from reelrank.plans import live
 from reelrank.plans.members import UPSERT_RATINGS_SQL
@@ -60,3 +61,42 @@ def test_no_requests(spark, tmp_path):
     duck = duck_connection(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     before = live.LIVE_STATISTICS_SQL.replace(UPSERT_RATINGS_SQL, "SELECT * FROM film_ratings")
     assert_same(live.live_statistics(spark, folder), duck, before)
+
+
+class _Stored(dict):
+    """Stands in for a member's stored state and counts how often it is asked or changed."""
+
+    calls = 0
+
+    def exists(self):
+        return "value" in self
+
+    def get(self):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self
+
+    def getValue(self, key):
+        self.calls += 1
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_a_film_is_read_and_written_once_a_batch():
+    state = live_ratings.RequestState()
+    state.applied, state.films, state.queue = _Stored(), _Stored(), _Stored()
+    request = Row("request_id", "uid", "mid", "score", "ts_ms")
+    first = [request(i, 7, 1, float(i), 1000 * i) for i in (2, 1, 3, 3)]
+    rows = list(state.handleInputRows((7,), iter(first), None))
+    assert [(r.request_id, r.old_score, r.new_score, r.new_ts) for r in rows] == [(2, None, 2.0, 2), (1, 2.0, 2.0, 1), (3, 2.0, 3.0, 1)]
+    assert (state.films.calls, state.applied.calls) == (1, 3)
+    again = list(state.handleInputRows((7,), iter([first[0], request(4, 7, 1, 4.0, 500)]), None))
+    assert [(r.request_id, r.old_score, r.new_score, r.new_ts, r.turn) for r in again] == [(4, 3.0, 3.0, 0, 4)]
